@@ -48,13 +48,8 @@ _W = "_stem_w"
 _CV = "_stem_cv"
 
 
-def _longest_first(rules):
-    """Rules ordered so that the longest matching suffix is tried first."""
-    return sorted(rules, key=lambda rule: -len(rule[0] if isinstance(rule, tuple) else rule))
-
-
-def cv_pattern(word: Column) -> Column:
-    """One 'v' per vowel and one 'c' per consonant of ``word``."""
+def _cv_fold(word: Column) -> Column:
+    """Consonant/vowel pattern by a left fold over the characters (exact, slower)."""
     return F.aggregate(
         F.split(word, ""),
         F.lit(""),
@@ -67,13 +62,34 @@ def cv_pattern(word: Column) -> Column:
     )
 
 
+# Characters other than a, e, i, o, u and y: all consonants.
+_CONSONANT_CHARS = "bcdfghjklmnpqrstvwxzBCDFGHJKLMNPQRSTVWXYZAEIOU0123456789_'"
+
+
+def cv_pattern(word: Column) -> Column:
+    """One 'v' per vowel and one 'c' per consonant of ``word``.
+
+    Letters, digits, '_' and apostrophe map by one character translation. A
+    ``y`` is a vowel exactly when the character before it is a consonant: a
+    leading ``y`` becomes 'c', then plain replacements settle each ``y`` after
+    a consonant and after a vowel. A word with another character, or with a
+    run of ``y`` left over, falls back to an exact fold over its characters.
+    """
+    mapped = F.translate(word, "aeiou" + _CONSONANT_CHARS, "vvvvv" + "c" * len(_CONSONANT_CHARS))
+    first = F.when(mapped.startswith("y"), F.concat(F.lit("c"), F.substring(mapped, 2, 1 << 30))).otherwise(mapped)
+    settled = F.replace(F.replace(first, F.lit("cy"), F.lit("cv")), F.lit("vy"), F.lit("vc"))
+    unresolved = F.length(F.translate(settled, "cv", "")) > 0
+    return F.when(unresolved, _cv_fold(word)).otherwise(settled)
+
+
 def _prefix(text: Column, n: Column) -> Column:
     return text.substr(F.lit(1), n)
 
 
 def _measure(cv: Column, n: Column) -> Column:
-    """m of the first ``n`` characters."""
-    return F.regexp_count(_prefix(cv, n), F.lit("vc"))
+    """m of the first ``n`` characters: the number of 'vc' transitions."""
+    head = _prefix(cv, n)
+    return (F.length(head) - F.length(F.replace(head, F.lit("vc"), F.lit("")))) / 2
 
 
 def _has_vowel(cv: Column, n: Column) -> Column:
@@ -130,28 +146,29 @@ def _step1c(w: Column, cv: Column) -> Column:
     return F.when(w.endswith("y") & _has_vowel(cv, n - 1), F.concat(_prefix(w, n - 1), F.lit("i"))).otherwise(w)
 
 
+def _longest_suffix(w: Column, suffixes) -> Column:
+    """The longest of ``suffixes`` that ``w`` ends with, or ''."""
+    out = None
+    for suffix in sorted(suffixes, key=len, reverse=True):
+        out = F.when(w.endswith(suffix), F.lit(suffix)) if out is None else out.when(w.endswith(suffix), F.lit(suffix))
+    return out.otherwise(F.lit(""))
+
+
 def _replace_rules(w: Column, cv: Column, rules, min_measure: int) -> Column:
     """Replace the longest matching suffix when the stem's m exceeds ``min_measure``."""
-    n = F.length(w)
-    out = None
-    for suffix, replacement in _longest_first(rules):
-        k = n - len(suffix)
-        replaced = F.when(_measure(cv, k) > min_measure, F.concat(_prefix(w, k), F.lit(replacement))).otherwise(w)
-        out = F.when(w.endswith(suffix), replaced) if out is None else out.when(w.endswith(suffix), replaced)
-    return out.otherwise(w)
+    suffix = _longest_suffix(w, [suffix for suffix, _ in rules])
+    replacement = F.create_map(*[F.lit(x) for rule in rules for x in rule])[suffix]
+    k = F.length(w) - F.length(suffix)
+    applies = (F.length(suffix) > 0) & (_measure(cv, k) > min_measure)
+    return F.when(applies, F.concat(_prefix(w, k), replacement)).otherwise(w)
 
 
 def _step4(w: Column, cv: Column) -> Column:
-    n = F.length(w)
-    out = None
-    for suffix in _longest_first(STEP4_SUFFIXES):
-        k = n - len(suffix)
-        allowed = _measure(cv, k) > 1
-        if suffix == "ion":
-            allowed = allowed & (k >= 1) & _char_at(w, k).isin("s", "t")
-        removed = F.when(allowed, _prefix(w, k)).otherwise(w)
-        out = F.when(w.endswith(suffix), removed) if out is None else out.when(w.endswith(suffix), removed)
-    return out.otherwise(w)
+    suffix = _longest_suffix(w, STEP4_SUFFIXES)
+    k = F.length(w) - F.length(suffix)
+    allowed = (F.length(suffix) > 0) & (_measure(cv, k) > 1)
+    ion_ok = (suffix != F.lit("ion")) | ((k >= 1) & _char_at(w, k).isin("s", "t"))
+    return F.when(allowed & ion_ok, _prefix(w, k)).otherwise(w)
 
 
 def _step5(w: Column, cv: Column) -> Column:

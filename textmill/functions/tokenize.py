@@ -18,8 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that make up a word token: ASCII letters, digits, '_' and apostrophe.
-WORD_CHARS = "A-Za-z0-9_'"
-WORD_RUN = f"[{WORD_CHARS}]+"
+WORD_CHAR = "[A-Za-z0-9_']"
 
 # White space for class tokens and line kinds: Java white space, Unicode space
 # separators (which include the no-break space) and NEL.
@@ -29,29 +28,30 @@ WHITE_SPACE = r"\p{javaWhitespace}\p{Zs}\x{85}"
 # repeated character that is neither letter, digit nor white space.
 CLASS_RUN = r"\p{L}+|\p{Nd}+|([^\p{L}\p{Nd}" + WHITE_SPACE + r"])\1*+"
 
-# Field separators of the URL export: ASCII white space.
-ASCII_SPACE_RUN = r"[ \t\r\n\x0B\f]+"
+# A character of a URL-export field: anything but ASCII white space.
+NON_ASCII_SPACE_CHAR = r"[^ \t\r\n\x0B\f]"
 
 
-def split_runs(text: Column, run: str, keep_leading_empty: bool = True) -> Column:
-    """Fields of ``text`` between separators, where a field is a match of ``run``.
+def split_runs(text: Column, field_class: str, keep_leading_empty: bool = True) -> Column:
+    """Fields of ``text``: maximal runs of characters in the regex class ``field_class``.
 
-    With ``keep_leading_empty`` the result follows Java's ``String.split`` on the
-    complementary separator: an empty text gives ``[""]``, a text that opens
-    with a separator and holds a field gets a leading ``""``, and a text of
-    separators only gives ``[]``.
+    With ``keep_leading_empty`` the result follows Java's ``String.split`` on
+    the complementary separator: an empty text gives ``[""]``, a text that
+    opens with a separator and holds a field gets a leading ``""``, and a text
+    of separators only gives ``[]``. The fields are extracted once per text.
     """
-    fields = F.regexp_extract_all(text, F.lit(run), 0)
+    fields = F.regexp_extract_all(text, F.lit(f"{field_class}+"), 0)
     if not keep_leading_empty:
         return fields
-    opens_with_separator = (F.length(text) > 0) & ~text.rlike(f"^(?:{run})")
-    leading = (text == F.lit("")) | (opens_with_separator & (F.size(fields) > 0))
-    return F.when(leading, F.array_prepend(fields, F.lit(""))).otherwise(fields)
+    separator = "[^" + field_class[1:]
+    leads = text.rlike(f"\\A(?:\\z|{separator}++{field_class})")
+    lead = F.when(leads, F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.concat(lead, fields)
 
 
 def word_tokens(line: Column, keep_empty: bool = True) -> Column:
     """Array of word tokens of a line (see module docstring)."""
-    return split_runs(line, WORD_RUN, keep_leading_empty=keep_empty)
+    return split_runs(line, WORD_CHAR, keep_leading_empty=keep_empty)
 
 
 def class_tokens(line: Column) -> Column:

@@ -41,14 +41,29 @@ def word_token_counts(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
     return tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def stem_vocabulary(tokens: DataFrame, token_col: str = "token") -> DataFrame:
-    """Porter stem of every distinct token: ``token, term``.
+def token_totals(token_counts: DataFrame) -> DataFrame:
+    """Per token: occurrences and documents, ``token, n, n_docs``, from ``doc_id, token, n``.
 
-    The stem is a chain of projections. The final ``explode(array(...))`` is a
-    barrier that stops the optimizer from copying that chain into filters or
-    join conditions placed on ``term`` further up.
+    Counting documents needs the per-document aggregate below, so the
+    optimizer cannot fold the two levels into one; a plan that also uses
+    ``token_counts`` directly then reuses its exchange instead of tokenizing
+    the corpus a second time.
     """
-    vocabulary = tokens.select(F.col(token_col).alias("token")).distinct()
+    return token_counts.groupBy("token").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_docs"))
+
+
+def stem_vocabulary(token_counts: DataFrame) -> DataFrame:
+    """Porter stem of every distinct token of ``doc_id, token, n``: ``token, term``.
+
+    The stem is a chain of projections over the distinct tokens. The final
+    ``explode(array(...))`` is a barrier that stops the optimizer from
+    copying that chain into filters or join conditions placed on ``term``
+    further up.
+    """
+    totals = token_totals(token_counts)
+    # Reading both totals keeps them (and so the per-document aggregate)
+    # from being pruned away, which lets the exchange below be shared.
+    vocabulary = totals.where((F.col("n") > 0) & (F.col("n_docs") > 0)).select("token")
     stemmed = stem_column(vocabulary, "token", "_stem")
     return stemmed.select("token", F.explode(F.array("_stem")).alias("term"))
 

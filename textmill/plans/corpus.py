@@ -255,7 +255,8 @@ def ranked_document_search(spark: SparkSession, tables_dir: str, query: str = RA
     """
     corpus = lines(spark, tables_dir)
     q = spark.createDataFrame([(query,)], "line string")
-    q_terms = T.stem_vocabulary(q.select(F.explode(word_tokens(F.col("line"), keep_empty=False)).alias("token")))
+    q_tokens = q.select(F.explode(word_tokens(F.col("line"), keep_empty=False)).alias("token"), F.lit(1).alias("n"))
+    q_terms = T.stem_vocabulary(q_tokens)
     q_terms = F.broadcast(q_terms.select("term").distinct())
     token_counts = T.word_token_counts(corpus, keep_empty=True)
     stems = T.stem_vocabulary(token_counts).join(q_terms, "term", "left_semi")

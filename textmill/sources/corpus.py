@@ -33,15 +33,16 @@ def clean_line(line: Column, line_offset: Column) -> Column:
 def corpus_lines(article_lines: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Clean line table from raw lines keyed by ``(file_path, line_offset)``.
 
-    Rows equal in ``(file_path, line_offset)`` are copies of one line (a file
-    delivered twice), so one of them is kept. The de-duplication is a hash
-    aggregate on the line key: it spreads even a single huge document over
-    all tasks, and its partial aggregation drops copies before the shuffle.
-    ``extra_columns`` (for example ``arrived_at``) are carried along.
+    Rows equal in ``(file_path, line_offset)`` are whole copies of one line (a
+    file delivered twice), so a distinct over the carried columns keeps one of
+    each. That is a hash aggregate keyed by the line, so even a single huge
+    document spreads over all tasks, and its partial aggregation drops copies
+    before the shuffle. ``extra_columns`` (for example ``arrived_at``, equal
+    on copies) are carried along.
     """
     keep = ["file_name", "file_path", "line_offset", "line", *extra_columns]
     visible = article_lines.where(~is_hidden(F.col("file_name"))).select(*keep)
-    unique = visible.dropDuplicates(["file_path", "line_offset"])
+    unique = visible.distinct()
     return unique.select(
         F.col("file_name").alias("doc_id"),
         "file_path",
