@@ -40,3 +40,15 @@ def test_query_matches_sql(spark, request, name, folder):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(tables), oracle_queries()[name], df.columns)
     assert got == want, diff(got, want)
+
+
+EXPORT_QUERIES = ("parse_keyword_postings", "parse_revision_locations", "parse_stored_frequencies",
+                  "search_flags_combined", "search_all_terms", "export_file_quality")
+
+
+@pytest.mark.parametrize("name", EXPORT_QUERIES)
+def test_export_queries_match_sql_at_larger_scale(spark, large_dir, name):
+    df = query_function(name)(spark, large_dir)
+    got = rows_of_spark(df)
+    want = rows_of_duck(duck(large_dir), oracle_queries()[name], df.columns)
+    assert got == want, diff(got, want)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Characters that make up a word token: ASCII letters, digits, '_' and apostrophe.
 WORD_CHAR = "[A-Za-z0-9_']"
+NON_WORD_CHAR = "[^A-Za-z0-9_']"
 
 # White space for class tokens and line kinds: Java white space, Unicode space
 # separators (which include the no-break space) and NEL.
@@ -30,11 +31,14 @@ CLASS_RUN = r"\p{L}+|\p{Nd}+|([^\p{L}\p{Nd}" + WHITE_SPACE + r"])\1*+"
 
 # A character of a URL-export field: anything but ASCII white space.
 NON_ASCII_SPACE_CHAR = r"[^ \t\r\n\x0B\f]"
+ASCII_SPACE_CHAR = r"[ \t\r\n\x0B\f]"
 
 
-def split_runs(text: Column, field_class: str, keep_leading_empty: bool = True) -> Column:
+def split_runs(text: Column, field_class: str, separator_class: str, keep_leading_empty: bool = True) -> Column:
     """Fields of ``text``: maximal runs of characters in the regex class ``field_class``.
 
+    ``separator_class`` is the complementary class.
+
     With ``keep_leading_empty`` the result follows Java's ``String.split`` on
     the complementary separator: an empty text gives ``[""]``, a text that
     opens with a separator and holds a field gets a leading ``""``, and a text
@@ -43,15 +47,14 @@ def split_runs(text: Column, field_class: str, keep_leading_empty: bool = True)
     fields = F.regexp_extract_all(text, F.lit(f"{field_class}+"), 0)
     if not keep_leading_empty:
         return fields
-    separator = "[^" + field_class[1:]
-    leads = text.rlike(f"\\A(?:\\z|{separator}++{field_class})")
+    leads = text.rlike(f"\\A(?:\\z|{separator_class}++{field_class})")
     lead = F.when(leads, F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
     return F.concat(lead, fields)
 
 
 def word_tokens(line: Column, keep_empty: bool = True) -> Column:
     """Array of word tokens of a line (see module docstring)."""
-    return split_runs(line, WORD_CHAR, keep_leading_empty=keep_empty)
+    return split_runs(line, WORD_CHAR, NON_WORD_CHAR, keep_leading_empty=keep_empty)
 
 
 def class_tokens(line: Column) -> Column:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.functions.tokenize import NON_ASCII_SPACE_CHAR, WORD_CHAR, split_runs
+from textmill.functions.tokenize import ASCII_SPACE_CHAR, NON_ASCII_SPACE_CHAR, NON_WORD_CHAR, WORD_CHAR, split_runs
 
 
 class Parsed(NamedTuple):
@@ -40,8 +40,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _split_two(raw: DataFrame, field_class: str, first: str, second: str) -> Parsed:
-    fields = raw.select("src_file", "line_no", "line", split_runs(F.col("line"), field_class).alias("_f"))
+def _split_two(raw: DataFrame, field_class: str, separator_class: str, first: str, second: str) -> Parsed:
+    fields = raw.select("src_file", "line_no", "line", split_runs(F.col("line"), field_class, separator_class).alias("_f"))
     good = fields.where(F.size("_f") >= 2).select(
         "src_file",
         "line_no",
@@ -60,7 +60,7 @@ def parse_keyword_lines(keyword_lines: DataFrame) -> Parsed:
     Later fields are ignored, no header is skipped, and a line with fewer than
     two fields is a reject. Repeated lines stay repeated rows.
     """
-    return _split_two(keyword_lines, WORD_CHAR, "doc_id", "term")
+    return _split_two(keyword_lines, WORD_CHAR, NON_WORD_CHAR, "doc_id", "term")
 
 
 def parse_uri_lines(uri_lines: DataFrame) -> Parsed:
@@ -70,7 +70,7 @@ def parse_uri_lines(uri_lines: DataFrame) -> Parsed:
     space therefore has the empty id. A line with fewer than two fields is a
     reject. An id may have several URLs.
     """
-    return _split_two(uri_lines, NON_ASCII_SPACE_CHAR, "doc_id", "url")
+    return _split_two(uri_lines, NON_ASCII_SPACE_CHAR, ASCII_SPACE_CHAR, "doc_id", "url")
 
 
 def parse_stored_frequencies(stored_lines: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def parse_stored_frequencies(stored_lines: DataFrame) -> DataFrame:
     the greatest ``line_no`` wins. A counted line whose count is not a decimal
     integer, or is zero, fails the job, as scoring against it would.
     """
-    fields = stored_lines.select("src_file", "line_no", split_runs(F.col("line"), WORD_CHAR).alias("_f"))
+    fields = stored_lines.select("src_file", "line_no", split_runs(F.col("line"), WORD_CHAR, NON_WORD_CHAR).alias("_f"))
     counted = fields.where(F.size("_f") == 2)
     raw_df = F.get(F.col("_f"), 1)
     value = F.when(raw_df.rlike("^[0-9]{1,18}$"), raw_df.cast("bigint"))
