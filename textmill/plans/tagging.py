@@ -15,7 +15,8 @@ from textmill.functions.tokenize import class_tokens, is_blank, trim_white_space
 from textmill.operators import tagging as G
 from textmill.operators.terms import tokenize_classes
 from textmill.plans.corpus import lines
-from textmill.session import read_table
+from textmill.operators.sequence_tagger import hmm_loader, tag_with_model, train_hmm
+from textmill.session import read_table, scratch_path
 
 # Share of corpus lines the sampled noun estimate tags.
 SAMPLE_RATE = 0.05
@@ -135,3 +136,27 @@ def learn_tag_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tagger_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agreement of the lexicon tagger with gold tags on the test sentences."""
     return G.tagger_accuracy(read_table(spark, tables_dir, "tagged_sentences"), tagger(spark, tables_dir), "test")
+
+
+def train_sequence_tagger(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the HMM tagger on the training sentences and tag every class token of the corpus.
+
+    The model tables go to ``model_dir`` (a new folder under the session's
+    checkpoint folder by default) and are read back once per task.
+    """
+    model_dir = model_dir or scratch_path(spark, "hmm-model")
+    train_hmm(read_table(spark, tables_dir, "tagged_sentences"), model_dir)
+    return tag_with_model(lines(spark, tables_dir), hmm_loader(model_dir))
+
+
+def pos_tag_pretrained_model(spark: SparkSession, tables_dir: str, load_model=None) -> DataFrame:
+    """Tag every class token with a pretrained sentence tagger, loaded once per task.
+
+    ``load_model`` returns an object with ``tag(tokens) -> tags``; without one,
+    an HMM is trained from the gold sentences and loaded from its model folder.
+    """
+    if load_model is None:
+        model_dir = scratch_path(spark, "hmm-model")
+        train_hmm(read_table(spark, tables_dir, "tagged_sentences"), model_dir)
+        load_model = hmm_loader(model_dir)
+    return tag_with_model(lines(spark, tables_dir), load_model)
