@@ -129,4 +129,5 @@ def tfidf_score(tf_df: DataFrame, idf: str = "integer") -> DataFrame:
 def tfidf(lines: DataFrame, idf: str = "real", keep_empty: bool = True) -> DataFrame:
     """``doc_id, term, tf, df, score`` with document frequency from the same corpus."""
     tf = term_frequency(lines, keep_empty)
-    return tfidf_score(tf.join(document_frequency(tf), "term"), idf)
+    scored = tfidf_score(tf.join(document_frequency(tf), "term"), idf)
+    return scored.select("doc_id", "term", "tf", "df", "score")
