@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from porter_reference import stem
+from porter_oracle import stem
 
 WORD = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_'")
 

@@ -1,7 +1,7 @@
 """Plain-Python Porter stemmer used only as a test oracle.
 
 It follows M. F. Porter (1980) step by step on a character list, in the
-form of his reference implementation (``bli``/``ble``, ``logi``/``log``,
+form of the author's published implementation (``bli``/``ble``, ``logi``/``log``,
 words under three characters untouched, only lowercase vowels). It is
 written independently of the Spark expressions it checks.
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import diff, norm, rows_of_spark
-from porter_reference import stem
+from porter_oracle import stem
 from textmill.plans import approx, corpus, tagging
 
 

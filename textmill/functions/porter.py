@@ -1,8 +1,8 @@
 """Porter stemming as Spark column expressions.
 
 This is M. F. Porter's suffix-stripping algorithm ("An algorithm for suffix
-stripping", Program 14(3), 1980, steps 1a to 5b) in the form of his reference
-implementation: step 2 also maps ``bli`` to ``ble`` and ``logi`` to ``log``,
+stripping", Program 14(3), 1980, steps 1a to 5b) as in the author's own
+published implementation: step 2 also maps ``bli`` to ``ble`` and ``logi`` to ``log``,
 and words under three characters are left alone. Only lowercase ``a e i o u``
 are vowels, plus ``y`` after a consonant; every other character, upper case
 included, is a consonant. Case is never changed.
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Step 2 rules of the reference implementation: (suffix, replacement), m > 0.
+# Step 2 rules, with the published implementation's bli and logi: (suffix, replacement), m > 0.
 STEP2_RULES = [
     ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
     ("izer", "ize"), ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"),

@@ -91,7 +91,7 @@ def document_frequency(tf: DataFrame) -> DataFrame:
 def idf_weight(df: Column, idf: str = "integer") -> Column:
     """Inverse document frequency ``ln(1 + 1/df)``.
 
-    ``idf='integer'`` divides integers, as the original scoring job does, so the
+    ``idf='integer'`` divides integers (the stored-file scoring rule), so the
     weight is ``ln 2`` for a term in one document and ``0.0`` otherwise;
     ``idf='real'`` uses real division.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query, named after the query.
+"""Check SQL for DuckDB, one file per query, named after the query.
 
 Each file states what its query returns, over the input tables registered
 as views under their table names. Tests compare the Spark result with it.
