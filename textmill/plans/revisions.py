@@ -31,6 +31,16 @@ def parse_revision_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations(spark, tables_dir)
 
 
+def keyword_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed keyword-export lines (fewer than two fields): ``src_file, line_no, line``."""
+    return parse_keyword_lines(read_table(spark, tables_dir, "keyword_lines")).rejects
+
+
+def uri_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed URL-export lines (fewer than two fields): ``src_file, line_no, line``."""
+    return parse_uri_lines(read_table(spark, tables_dir, "uri_lines")).rejects
+
+
 def parse_stored_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored document-frequency file as ``term, df``."""
     return exports.parse_stored_frequencies(read_table(spark, tables_dir, "stored_frequencies"))
