@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.tokenize import class_tokens, is_blank, word_tokens
 from textmill.operators import terms as T
-from textmill.session import read_table, scratch_path
+from textmill.session import checkpointed, read_table, scratch_path
 from textmill.sources.corpus import corpus_lines, is_hidden, lines_from_documents
 from textmill.sources.exports import parse_stored_frequencies
 from textmill.sources.sinks import tab_line, write_lines
@@ -115,7 +115,9 @@ def corpus_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     reader, so the scores depend only on what was written.
     """
     corpus = lines(spark, tables_dir)
-    tf = T.term_frequency(corpus, keep_empty=True)
+    # Written once to the shared folder: both the frequency file and the
+    # scores read it, so the corpus is tokenized a single time.
+    tf = checkpointed(T.term_frequency(corpus, keep_empty=True))
     dfs = T.document_frequency(tf)
     path = out_dir or scratch_path(spark, "document-frequency")
     write_lines(dfs.select("term", tab_line(F.col("term"), F.col("df")).alias("line")), path, [F.col("term")])

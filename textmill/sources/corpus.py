@@ -77,6 +77,17 @@ def read_corpus_folder(spark: SparkSession, path: str, recursive: bool = True) -
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned when it has fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; without
+    a shuffle before tokenizing, that task would do all of the work. Inputs
+    that already split widely are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def lines_from_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Corpus lines of a table of whole texts.
 
@@ -84,7 +95,7 @@ def lines_from_documents(documents: DataFrame, id_col: str = "doc_id", text_col:
     and are split at CR LF, CR or LF. ``doc_id`` is the id as decimal text and
     ``line_offset`` the line's position in the text.
     """
-    texts = documents.where(F.col(text_col).isNotNull() & (F.col(text_col) != ""))
+    texts = spread(documents.where(F.col(text_col).isNotNull() & (F.col(text_col) != "")))
     body = F.regexp_replace(F.col(text_col), "(?:\r\n|\r|\n)\\z", "")
     return texts.select(
         F.col(id_col).cast("string").alias("doc_id"),
