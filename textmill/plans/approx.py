@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.tokenize import word_tokens
 from textmill.operators import terms as T
-from textmill.plans.corpus import lines
+from textmill.plans.corpus import lines, presence_lines
 
 # log2 of the HLL sketch size: relative standard error about 1.04 / 2**(14/2) = 0.8%.
 HLL_LG_CONFIG_K = 14
@@ -26,7 +26,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, lg_config_k: int
     counts, with no ``(doc_id, term)`` de-duplication; the corpus estimate is
     the union of the document sketches, so no second pass over the tokens.
     """
-    counts = T.word_token_counts(lines(spark, tables_dir), keep_empty=False)
+    counts = T.word_token_counts(presence_lines(spark, tables_dir), keep_empty=False)
     stems = T.stem_vocabulary(counts)
     sketches = counts.join(stems, "token").groupBy("doc_id").agg(
         F.hll_sketch_agg("term", lg_config_k).alias("sketch")
@@ -45,10 +45,8 @@ def approx_top_terms_by_df(spark: SparkSession, tables_dir: str, top: int = TOP_
     is exact; the top rows are picked by a per-task top-k followed by a merge
     of at most ``top`` rows per task, never a global sort.
     """
-    dfs = T.document_frequency(T.term_frequency(lines(spark, tables_dir), keep_empty=False))
+    dfs = T.document_frequency(T.term_frequency(presence_lines(spark, tables_dir), keep_empty=False))
     best = dfs.orderBy(F.col("df").desc(), F.col("term")).limit(top)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("df").desc(), F.col("term"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "term", F.col("df").alias("df_est"))
 

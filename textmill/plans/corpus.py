@@ -29,6 +29,11 @@ def lines(spark: SparkSession, tables_dir: str, extra_columns: tuple[str, ...] =
     return corpus_lines(read_table(spark, tables_dir, "article_lines"), extra_columns)
 
 
+def presence_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean corpus lines with repeated deliveries kept, for jobs that only test presence."""
+    return corpus_lines(read_table(spark, tables_dir, "article_lines"), dedupe=False)
+
+
 def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean line table keyed by file and offset: ``doc_id, file_path, line_offset, line``."""
     return lines(spark, tables_dir)
@@ -46,7 +51,7 @@ def tokenize_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stem_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Porter stem of every distinct word token, the empty token included."""
-    return T.stem_vocabulary(T.word_token_counts(lines(spark, tables_dir)))
+    return T.stem_vocabulary(T.word_token_counts(presence_lines(spark, tables_dir)))
 
 
 def term_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,12 +61,12 @@ def term_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct documents containing each stemmed term, the empty term included."""
-    return T.document_frequency(T.term_frequency(lines(spark, tables_dir), keep_empty=True))
+    return T.document_frequency(T.term_frequency(presence_lines(spark, tables_dir), keep_empty=True))
 
 
 def document_frequency_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency per non-empty stemmed term."""
-    return T.document_frequency(T.term_frequency(lines(spark, tables_dir), keep_empty=False))
+    return T.document_frequency(T.term_frequency(presence_lines(spark, tables_dir), keep_empty=False))
 
 
 def tfidf_real_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def terms_missing_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stored_frequency_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored against recomputed document frequency, term by term."""
-    current = T.document_frequency(T.term_frequency(lines(spark, tables_dir), keep_empty=True))
+    current = T.document_frequency(T.term_frequency(presence_lines(spark, tables_dir), keep_empty=True))
     stored = stored_frequencies(spark, tables_dir).withColumnRenamed("df", "stored_df")
     both = stored.join(current.withColumnRenamed("df", "current_df"), "term", "full_outer")
     status = (
@@ -164,7 +169,7 @@ def document_frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFr
     The histogram has at most one row per distinct df value, so the running
     total's single-partition window sees a small table.
     """
-    dfs = T.document_frequency(T.term_frequency(lines(spark, tables_dir), keep_empty=True))
+    dfs = T.document_frequency(T.term_frequency(presence_lines(spark, tables_dir), keep_empty=True))
     hist = dfs.groupBy("df").agg(F.count(F.lit(1)).alias("n_terms"))
     running = Window.orderBy("df").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hist.select("df", "n_terms", F.sum("n_terms").over(running).cast("bigint").alias("cum_terms"))
@@ -234,7 +239,7 @@ def search_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three keyword queries over each document's own stemmed terms."""
     from textmill.operators.search import ONLY_TERM, QUERY_TERMS
 
-    corpus = lines(spark, tables_dir)
+    corpus = presence_lines(spark, tables_dir)
     tf = T.term_frequency(corpus, keep_empty=True)
     hits = tf.where(F.col("term").isin(*QUERY_TERMS)).groupBy("doc_id").agg(F.collect_set("term").alias("hits"))
     docs = corpus.select("doc_id").distinct()

@@ -30,7 +30,7 @@ def clean_line(line: Column, line_offset: Column) -> Column:
     return F.regexp_replace(no_bom, "\r\\z", "")
 
 
-def corpus_lines(article_lines: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+def corpus_lines(article_lines: DataFrame, extra_columns: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
     """Clean line table from raw lines keyed by ``(file_path, line_offset)``.
 
     Rows equal in ``(file_path, line_offset)`` are whole copies of one line (a
@@ -39,10 +39,15 @@ def corpus_lines(article_lines: DataFrame, extra_columns: tuple[str, ...] = ())
     document spreads over all tasks, and its partial aggregation drops copies
     before the shuffle. ``extra_columns`` (for example ``arrived_at``, equal
     on copies) are carried along.
+
+    ``dedupe=False`` keeps the copies and saves that full shuffle of the
+    corpus; it is exact for jobs that only ask whether a term occurs in a
+    document (document frequency, vocabularies, presence search), since
+    their ``(doc_id, token)`` aggregate absorbs repeated lines anyway.
     """
     keep = ["file_name", "file_path", "line_offset", "line", *extra_columns]
     visible = article_lines.where(~is_hidden(F.col("file_name"))).select(*keep)
-    unique = visible.distinct()
+    unique = visible.distinct() if dedupe else spread(visible)
     return unique.select(
         F.col("file_name").alias("doc_id"),
         "file_path",
