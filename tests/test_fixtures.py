@@ -247,3 +247,18 @@ def test_corpus_lines_cleaning(spark):
     got = sorted((r["doc_id"], r["file_path"], r["line_offset"], r["line"]) for r in corpus_lines(raw).collect())
     assert got == [("a.txt", "/c/x/a.txt", 0, "head"), ("a.txt", "/c/x/a.txt", 6, "mid\r"),
                    ("a.txt", "/c/y/a.txt", 0, "kept")]
+
+
+def test_named_tag_statistics(spark):
+    tagged = spark.createDataFrame([("The", "DET"), ("brigade", "NOUN"), ("Paris", "PROPN"), ("train", "NOUN")],
+                                   "token string, tag string")
+    assert G.tag_count(tagged).collect()[0]["n"] == 2
+    assert G.filter_tag(tagged, "PROPN").count() == 1
+    assert sorted(map(tuple, G.tag_and_total(tagged).collect())) == [("Noun", 2), ("Total", 4)]
+    assert G.tag_fraction(tagged).first()["fraction"] == 0.5
+    lines = spark.createDataFrame([("",), ("Go !",)], "line string")
+    assert G.token_count(lines).first()["n"] == 2
+    assert G.token_count(spark.createDataFrame([("",)], "line string")).first()["n"] == 0
+    assert G.token_count(lines.limit(0)).count() == 0
+    postings, _ = search_inputs(spark)
+    assert S.filter_terms(postings).count() == 9

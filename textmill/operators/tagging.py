@@ -105,6 +105,37 @@ def noun_and_token_totals(tagged_counts: DataFrame, by: list[str] | None = None,
     )
 
 
+def filter_tag(tagged: DataFrame, tag: str = "NOUN") -> DataFrame:
+    """Tokens carrying exactly ``tag`` (so ``PROPN`` is not a ``NOUN``)."""
+    return tagged.where(F.col("tag") == F.lit(tag))
+
+
+def tag_count(tagged: DataFrame, tag: str = "NOUN", label: str = "Noun") -> DataFrame:
+    """``label, n``: tokens with ``tag``; no row when there are none."""
+    return filter_tag(tagged, tag).groupBy(F.lit(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def token_count(lines: DataFrame, label: str = "Total") -> DataFrame:
+    """``label, n``: class tokens over all lines, per line and then summed.
+
+    A corpus of blank lines gives ``n = 0``; a corpus without lines gives no row.
+    """
+    return lines.groupBy(F.lit(label).alias("label")).agg(
+        F.coalesce(F.sum(F.size(class_tokens(F.col("line")))), F.lit(0)).cast("bigint").alias("n"))
+
+
+def tag_and_total(tagged: DataFrame, tag: str = "NOUN") -> DataFrame:
+    """'Noun' and 'Total' rows from one pass over tagged tokens; zero counts give no row."""
+    counts = tagged.groupBy("token", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return labelled_counts(noun_and_token_totals(counts, noun_tag=tag))
+
+
+def tag_fraction(tagged: DataFrame, tag: str = "NOUN", label: str = "Noun Percentage") -> DataFrame:
+    """``label, fraction``: share of tokens with ``tag``; no row without tokens."""
+    counts = tagged.groupBy("token", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return labelled_fraction(noun_and_token_totals(counts, noun_tag=tag), label)
+
+
 def labelled_counts(totals: DataFrame) -> DataFrame:
     """``label, n`` rows 'Noun' and 'Total' from a one-row ``n_nouns, n_tokens``; zero counts give no row."""
     rows = totals.select(F.expr("stack(2, 'Noun', n_nouns, 'Total', n_tokens) as (label, n)"))

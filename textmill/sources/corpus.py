@@ -57,6 +57,11 @@ def corpus_lines(article_lines: DataFrame, extra_columns: tuple[str, ...] = (),
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a file or folder, blank lines included: ``line``."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def read_corpus_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Corpus lines of a folder of text files.
 
