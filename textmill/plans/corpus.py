@@ -148,19 +148,12 @@ def top_terms_per_document(spark: SparkSession, tables_dir: str, k: int = TOP_TE
     return ranked.where(F.col("rank") <= k).select("doc_id", F.col("rank").cast("int"), "term", "score")
 
 
-def _with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row (broadcast, one row)."""
-    return df.crossJoin(F.broadcast(one_row))
-
-
 def term_collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term: documents, total occurrences and share of all word tokens."""
     tf = T.term_frequency(lines(spark, tables_dir), keep_empty=True)
     per_term = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
-    total = per_term.agg(F.sum("cf").alias("_total"))
-    return _with_one_row(per_term, total).select(
-        "term", "df", F.col("cf").cast("bigint"), (F.col("cf") / F.col("_total")).alias("share")
-    )
+    total = per_term.agg(F.sum("cf")).scalar()
+    return per_term.select("term", "df", F.col("cf").cast("bigint"), (F.col("cf") / total).alias("share"))
 
 
 def document_frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,12 +65,12 @@ def approx_noun_fraction_sampled(spark: SparkSession, tables_dir: str, rate: flo
     sample = lines(spark, tables_dir).sample(withReplacement=False, fraction=rate, seed=seed)
     counts = G.class_token_counts(sample)
     totals = G.noun_and_token_totals(tagger(spark, tables_dir).tag(counts))
-    n_lines = sample.agg(F.count(F.lit(1)).alias("n_lines_sampled"))
-    est = totals.select(
+    n_lines = sample.agg(F.count(F.lit(1))).scalar()
+    return totals.select(
         F.lit("Noun Percentage").alias("label"),
         F.when(F.col("n_tokens") > 0, F.col("n_nouns") / F.col("n_tokens")).alias("fraction_est"),
+        n_lines.alias("n_lines_sampled"),
     )
-    return est.crossJoin(F.broadcast(n_lines))
 
 
 def noun_fraction_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def tag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class tokens per tag with their share of all class tokens."""
     counts = G.class_token_counts(lines(spark, tables_dir))
     per_tag = tagger(spark, tables_dir).tag(counts).groupBy("tag").agg(F.sum("n").cast("bigint").alias("n"))
-    total = per_tag.agg(F.sum("n").alias("_total"))
-    return per_tag.crossJoin(F.broadcast(total)).select("tag", "n", (F.col("n") / F.col("_total")).alias("share"))
+    total = per_tag.agg(F.sum("n")).scalar()
+    return per_tag.select("tag", "n", (F.col("n") / total).alias("share"))
 
 
 def line_kind(line) -> F.Column:
