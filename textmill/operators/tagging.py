@@ -44,22 +44,22 @@ def resolve_suffix_rules(tag_suffixes: DataFrame) -> DataFrame:
     return _best_tag(tag_suffixes, "suffix")
 
 
-def _bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 class LexiconTagger:
     """The lexicon-and-suffix tagger over resolved model tables."""
 
     def __init__(self, tag_lexicon: DataFrame, tag_suffixes: DataFrame,
                  max_broadcast_rows: int = MAX_BROADCAST_MODEL_ROWS):
-        self.lexicon = _bounded(resolve_lexicon(tag_lexicon).withColumnRenamed("tag", "_lex_tag"),
-                                max_broadcast_rows)
+        lexicon = resolve_lexicon(tag_lexicon).withColumnRenamed("tag", "_lex_tag")
         rules = resolve_suffix_rules(tag_suffixes)
-        longest = rules.agg(F.max(F.length("suffix"))).first()[0] or 0
-        self.suffix_lengths = list(range(int(longest), 0, -1))
-        self.rules = _bounded(rules, max_broadcast_rows)
+        # One small job sizes both model tables and finds the longest suffix.
+        sizes = lexicon.select(F.lit(True).alias("_lex"), F.lit(0).alias("_len")).unionByName(
+            rules.select(F.lit(False).alias("_lex"), F.length("suffix").alias("_len")))
+        n_lex, n_rules, longest = sizes.agg(
+            F.count_if(F.col("_lex")), F.count_if(~F.col("_lex")), F.max(F.when(~F.col("_lex"), F.col("_len")))
+        ).first()
+        self.lexicon = F.broadcast(lexicon) if n_lex <= max_broadcast_rows else lexicon
+        self.rules = F.broadcast(rules) if n_rules <= max_broadcast_rows else rules
+        self.suffix_lengths = list(range(int(longest or 0), 0, -1))
 
     def tag(self, df: DataFrame, token_col: str = "token", tag_col: str = "tag") -> DataFrame:
         """``df`` with a tag column for ``token_col``."""
