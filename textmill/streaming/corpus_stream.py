@@ -5,7 +5,8 @@ One Structured Streaming query reads newly landed line files and, in
 
 * ``lines``: the clean line table keyed by ``(file_path, line_offset)``;
   only lines not stored by an earlier batch are new, so a re-delivered file
-  or a replayed batch adds nothing;
+  or a replayed batch adds nothing; the lookup reads only the hash buckets of
+  the batch's own files;
 * ``totals``: running noun and class-token counts;
 * ``doc_terms`` and ``df``: document-term pairs and the document frequency
   of every term whose count changed;
@@ -32,6 +33,8 @@ from textmill.operators import terms as T
 from textmill.sources.corpus import corpus_lines
 from textmill.streaming.state import BatchTable
 
+# Hash buckets of the line and document-term state tables.
+STATE_BUCKETS = 1024
 # A file modified more than this long before it arrived is late.
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -53,19 +56,19 @@ class CorpusState:
         root = root.rstrip("/")
         long_ = LongType()
 
-        def table(name, fields, keys):
-            return BatchTable(spark, f"{root}/{name}", StructType(fields), keys)
+        def table(name, fields, keys, bucket_by=None):
+            return BatchTable(spark, f"{root}/{name}", StructType(fields), keys, bucket_by)
 
         self.lines = table("lines", [_s("doc_id"), _s("file_path"), _s("line_offset", long_), _s("line"),
                                      _s("arrived_at", TimestampType()), _s("modified_at", TimestampType())],
-                           ["file_path", "line_offset"])
+                           ["file_path", "line_offset"], ("file_path", STATE_BUCKETS))
         self.totals = table("totals", [_s("n_nouns", long_), _s("n_tokens", long_)], [])
-        self.doc_terms = table("doc_terms", [_s("doc_id"), _s("term")], ["doc_id", "term"])
+        self.doc_terms = table("doc_terms", [_s("doc_id"), _s("term")], ["doc_id", "term"], ("doc_id", STATE_BUCKETS))
         self.df = table("df", [_s("term"), _s("df", long_)], ["term"])
         self.tfidf = table("tfidf", [_s("doc_id"), _s("term"), _s("tf", long_), _s("df", long_),
                                      _s("score", DoubleType())], ["doc_id", "term"])
         self.day_terms = table("day_terms", [_s("day", DateType()), _s("term"), _s("doc_id")],
-                               ["day", "term", "doc_id"])
+                               ["day", "term", "doc_id"], ("doc_id", STATE_BUCKETS))
         self.daily = table("daily", [_s("day", DateType()), _s("term"), _s("n", long_), _s("n_docs", long_)],
                            ["day", "term"])
         self.late_files = table("late_files", [_s("file_path"), _s("arrived_at", TimestampType()),
@@ -85,7 +88,7 @@ class CorpusBatchUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         s = self.state
         cleaned = corpus_lines(batch, ("arrived_at", "modified_at"))
-        seen = s.lines.rows(before=batch_id).select("file_path", "line_offset")
+        seen = s.lines.rows(before=batch_id, buckets=s.lines.buckets(cleaned)).select("file_path", "line_offset")
         s.lines.write(cleaned.join(seen, ["file_path", "line_offset"], "left_anti"), batch_id)
         new = s.lines.batch(batch_id)
         if self.tagger is not None:
@@ -107,7 +110,8 @@ class CorpusBatchUpdater:
 
     def _document_frequency(self, tf: DataFrame, b: int) -> DataFrame:
         s = self.state
-        pairs = tf.select("doc_id", "term").join(s.doc_terms.rows(before=b), ["doc_id", "term"], "left_anti")
+        known = s.doc_terms.rows(before=b, buckets=s.doc_terms.buckets(tf))
+        pairs = tf.select("doc_id", "term").join(known, ["doc_id", "term"], "left_anti")
         s.doc_terms.write(pairs, b)
         added = s.doc_terms.batch(b).groupBy("term").agg(F.count(F.lit(1)).alias("added"))
         prev = s.df.latest(before=b)
@@ -138,8 +142,8 @@ class CorpusBatchUpdater:
         stems = T.stem_vocabulary(counts)
         per_doc = counts.join(stems, "token").select(
             F.col("doc_id.day").alias("day"), "term", F.col("doc_id.doc_id").alias("doc_id"), "n")
-        triples = per_doc.select("day", "term", "doc_id").distinct().join(
-            s.day_terms.rows(before=b), ["day", "term", "doc_id"], "left_anti")
+        seen = s.day_terms.rows(before=b, buckets=s.day_terms.buckets(per_doc))
+        triples = per_doc.select("day", "term", "doc_id").distinct().join(seen, ["day", "term", "doc_id"], "left_anti")
         s.day_terms.write(triples, b)
         added_docs = s.day_terms.batch(b).groupBy("day", "term").agg(F.count(F.lit(1)).alias("d_docs"))
         added_n = per_doc.groupBy("day", "term").agg(F.sum("n").alias("d_n"))

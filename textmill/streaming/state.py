@@ -10,21 +10,39 @@ idempotent without any transaction log. Readers take the latest row per key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BATCH = "batch_id"
 
 
+BUCKET = "bucket"
+
+
 class BatchTable:
-    """A table under ``path`` with key columns ``keys`` and a fixed schema."""
+    """A table under ``path`` with key columns ``keys`` and a fixed schema.
+
+    With ``bucket_by=(column, n)`` rows are also partitioned by a hash bucket
+    of that column, so a lookup for the keys of one micro-batch reads only
+    the buckets the batch touches instead of the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 bucket_by: tuple[str, int] | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
+        self.bucket_by = bucket_by
+
+    def bucket_of(self, df: DataFrame) -> Column:
+        column, n = self.bucket_by
+        return F.pmod(F.xxhash64(df[column]), F.lit(n)).cast("int")
+
+    def buckets(self, df: DataFrame) -> list[int]:
+        """The bucket ids ``df`` touches: at most the table's bucket count."""
+        return [r[0] for r in df.select(self.bucket_of(df).alias(BUCKET)).distinct().collect()]
 
     def _exists(self) -> bool:
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -32,25 +50,36 @@ class BatchTable:
         return fs.exists(hadoop)
 
     def _all(self) -> DataFrame:
-        full = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+        extra = [StructField(BUCKET, IntegerType())] if self.bucket_by else []
+        full = StructType([*self.schema.fields, StructField(BATCH, LongType()), *extra])
         if not self._exists():
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace partition ``batch_id`` with ``df``."""
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(batch_id).cast("long").alias(BATCH))
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        parts = [BATCH]
+        if self.bucket_by:
+            cols.append(self.bucket_of(df).alias(BUCKET))
+            parts.append(BUCKET)
+        out = df.select(*cols, F.lit(batch_id).cast("long").alias(BATCH))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path))
+         .partitionBy(*parts).parquet(self.path))
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """Every stored row (of batches before ``before``), with its batch id."""
+    def rows(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Every stored row (of batches before ``before``, in ``buckets``), with its batch id."""
         rows = self._all()
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(buckets))
+        return rows.drop(BUCKET) if self.bucket_by else rows
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows batch ``batch_id`` wrote."""
-        return self._all().where(F.col(BATCH) == batch_id).drop(BATCH)
+        rows = self._all().where(F.col(BATCH) == batch_id).drop(BATCH)
+        return rows.drop(BUCKET) if self.bucket_by else rows
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest row per key (of batches before ``before``)."""
