@@ -35,10 +35,10 @@ def tokenize_classes(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, F.posexplode(class_tokens(F.col("line"))).alias("pos", "token"))
 
 
-def word_token_counts(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
-    """Occurrences per document and word token: ``doc_id, token, n``."""
-    tokens = lines.select("doc_id", F.explode(word_tokens(F.col("line"), keep_empty)).alias("token"))
-    return tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
+def word_token_counts(lines: DataFrame, keep_empty: bool = True, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Occurrences per group and word token: ``*by, token, n`` (by document by default)."""
+    tokens = lines.select(*by, F.explode(word_tokens(F.col("line"), keep_empty)).alias("token"))
+    return tokens.groupBy(*by, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def token_totals(token_counts: DataFrame) -> DataFrame:

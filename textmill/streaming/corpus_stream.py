@@ -137,11 +137,8 @@ class CorpusBatchUpdater:
         late = F.col("modified_at").isNull() | (F.col("modified_at") < F.col("arrived_at") - F.expr(LATE_AFTER))
         s.late_files.write(new.where(late).select("file_path", "arrived_at", "modified_at").distinct(), b)
         on_time = new.where(~late).withColumn("day", F.to_date("modified_at"))
-        counts = T.word_token_counts(on_time.select(F.struct("doc_id", "day").alias("_k"), "line")
-                                     .withColumnRenamed("_k", "doc_id"), keep_empty=False)
-        stems = T.stem_vocabulary(counts)
-        per_doc = counts.join(stems, "token").select(
-            F.col("doc_id.day").alias("day"), "term", F.col("doc_id.doc_id").alias("doc_id"), "n")
+        counts = T.word_token_counts(on_time, keep_empty=False, by=("day", "doc_id"))
+        per_doc = counts.join(T.stem_vocabulary(counts), "token").select("day", "term", "doc_id", "n")
         seen = s.day_terms.rows(before=b, buckets=s.day_terms.buckets(per_doc))
         triples = per_doc.select("day", "term", "doc_id").distinct().join(seen, ["day", "term", "doc_id"], "left_anti")
         s.day_terms.write(triples, b)
@@ -158,10 +155,8 @@ class CorpusBatchUpdater:
         s = self.state
         dated = new.withColumn("day", F.to_date("arrived_at"))
         s.files.write(dated.select("file_path", "day").distinct(), b)
-        counts = T.word_token_counts(dated.select(F.col("day").cast("string").alias("doc_id"), "line"),
-                                     keep_empty=False)
-        first = counts.join(T.stem_vocabulary(counts), "token").groupBy("term").agg(
-            F.min(F.to_date("doc_id")).alias("day"))
+        counts = T.word_token_counts(dated, keep_empty=False, by=("day",))
+        first = counts.join(T.stem_vocabulary(counts), "token").groupBy("term").agg(F.min("day").alias("day"))
         known = s.first_days.rows(before=b).groupBy("term").agg(F.min("day").alias("known"))
         earlier = first.join(known, "term", "left").where(F.col("known").isNull() | (F.col("day") < F.col("known")))
         s.first_days.write(earlier.select("term", "day"), b)
