@@ -64,6 +64,10 @@ def stem_vocabulary(token_counts: DataFrame) -> DataFrame:
     # Reading both totals keeps them (and so the per-document aggregate)
     # from being pruned away, which lets the exchange below be shared.
     vocabulary = totals.where((F.col("n") > 0) & (F.col("n_docs") > 0)).select("token")
+    # Stemming costs tens of microseconds a word; an explicit partition count
+    # (which adaptive execution keeps) spreads it over every core even when
+    # the vocabulary is a few megabytes.
+    vocabulary = vocabulary.repartition(token_counts.sparkSession.sparkContext.defaultParallelism)
     stemmed = stem_column(vocabulary, "token", "_stem")
     return stemmed.select("token", F.explode(F.array("_stem")).alias("term"))
 
