@@ -30,6 +30,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from textmill.operators import tagging as G
 from textmill.operators import terms as T
+from textmill.session import checkpointed
 from textmill.sources.corpus import corpus_lines
 from textmill.streaming.state import BatchTable
 
@@ -93,11 +94,27 @@ class CorpusBatchUpdater:
         new = s.lines.batch(batch_id)
         if self.tagger is not None:
             self._totals(new, batch_id)
-        tf = T.term_frequency(new, keep_empty=True)
+        termed = self._terms(new)
+        tf = checkpointed(termed.groupBy("doc_id", "term").agg(F.sum("n").alias("tf")))
         changed_df = self._document_frequency(tf, batch_id)
         self._tfidf(tf, changed_df, batch_id)
-        self._daily(new, batch_id)
-        self._vocabulary(new, batch_id)
+        self._daily(new, termed, batch_id)
+        self._vocabulary(new, termed, batch_id)
+
+    @staticmethod
+    def _terms(new: DataFrame) -> DataFrame:
+        """Stemmed term counts of the batch's new lines, tokenized and stemmed once.
+
+        ``doc_id, mday, aday, late, term, n``: the modification and arrival
+        days and the late flag of the line's file ride along, so the daily
+        and vocabulary tables need no second pass over the text.
+        """
+        late = F.col("modified_at").isNull() | (F.col("modified_at") < F.col("arrived_at") - F.expr(LATE_AFTER))
+        keyed = new.select("doc_id", F.to_date("modified_at").alias("mday"), F.to_date("arrived_at").alias("aday"),
+                           late.alias("late"), "line")
+        counts = checkpointed(T.word_token_counts(keyed, keep_empty=True, by=("doc_id", "mday", "aday", "late")))
+        stems = checkpointed(T.stem_vocabulary(counts))
+        return counts.join(stems, "token")
 
     def _totals(self, new: DataFrame, b: int) -> None:
         delta = G.noun_and_token_totals(self.tagger.tag(G.class_token_counts(new)))
@@ -132,15 +149,14 @@ class CorpusBatchUpdater:
         scored = rows.select("doc_id", "term", tf_now.alias("tf"), "df")
         s.tfidf.write(T.tfidf_score(scored, "real"), b)
 
-    def _daily(self, new: DataFrame, b: int) -> None:
+    def _daily(self, new: DataFrame, termed: DataFrame, b: int) -> None:
         s = self.state
         late = F.col("modified_at").isNull() | (F.col("modified_at") < F.col("arrived_at") - F.expr(LATE_AFTER))
         s.late_files.write(new.where(late).select("file_path", "arrived_at", "modified_at").distinct(), b)
-        on_time = new.where(~late).withColumn("day", F.to_date("modified_at"))
-        counts = T.word_token_counts(on_time, keep_empty=False, by=("day", "doc_id"))
-        per_doc = counts.join(T.stem_vocabulary(counts), "token").select("day", "term", "doc_id", "n")
+        on_time = termed.where(~F.col("late") & (F.col("term") != ""))
+        per_doc = on_time.groupBy(F.col("mday").alias("day"), "term", "doc_id").agg(F.sum("n").alias("n"))
         seen = s.day_terms.rows(before=b, buckets=s.day_terms.buckets(per_doc))
-        triples = per_doc.select("day", "term", "doc_id").distinct().join(seen, ["day", "term", "doc_id"], "left_anti")
+        triples = per_doc.select("day", "term", "doc_id").join(seen, ["day", "term", "doc_id"], "left_anti")
         s.day_terms.write(triples, b)
         added_docs = s.day_terms.batch(b).groupBy("day", "term").agg(F.count(F.lit(1)).alias("d_docs"))
         added_n = per_doc.groupBy("day", "term").agg(F.sum("n").alias("d_n"))
@@ -151,12 +167,10 @@ class CorpusBatchUpdater:
                           (F.coalesce(F.col("n_docs"), F.lit(0)) + F.coalesce(F.col("d_docs"), F.lit(0))).alias("n_docs")))
         s.daily.write(merged, b)
 
-    def _vocabulary(self, new: DataFrame, b: int) -> None:
+    def _vocabulary(self, new: DataFrame, termed: DataFrame, b: int) -> None:
         s = self.state
-        dated = new.withColumn("day", F.to_date("arrived_at"))
-        s.files.write(dated.select("file_path", "day").distinct(), b)
-        counts = T.word_token_counts(dated, keep_empty=False, by=("day",))
-        first = counts.join(T.stem_vocabulary(counts), "token").groupBy("term").agg(F.min("day").alias("day"))
+        s.files.write(new.select("file_path", F.to_date("arrived_at").alias("day")).distinct(), b)
+        first = termed.where(F.col("term") != "").groupBy("term").agg(F.min("aday").alias("day"))
         known = s.first_days.rows(before=b).groupBy("term").agg(F.min("day").alias("known"))
         earlier = first.join(known, "term", "left").where(F.col("known").isNull() | (F.col("day") < F.col("known")))
         s.first_days.write(earlier.select("term", "day"), b)
