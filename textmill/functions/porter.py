@@ -20,8 +20,7 @@ occurrence; :func:`textmill.operators.terms.stem_vocabulary` does that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Step 2 rules, with the published implementation's bli and logi: (suffix, replacement), m > 0.
 STEP2_RULES = [
@@ -47,138 +46,127 @@ STEP4_SUFFIXES = [
 _W = "_stem_w"
 _CV = "_stem_cv"
 
-
-def _cv_fold(word: Column) -> Column:
-    """Consonant/vowel pattern by a left fold over the characters (exact, slower)."""
-    return F.aggregate(
-        F.split(word, ""),
-        F.lit(""),
-        lambda acc, ch: F.concat(
-            acc,
-            F.when(ch.isin("a", "e", "i", "o", "u"), F.lit("v"))
-            .when((ch == F.lit("y")) & (F.substring(acc, -1, 1) == F.lit("c")), F.lit("v"))
-            .otherwise(F.lit("c")),
-        ),
-    )
-
-
 # Characters other than a, e, i, o, u and y: all consonants.
 _CONSONANT_CHARS = "bcdfghjklmnpqrstvwxzBCDFGHJKLMNPQRSTVWXYZAEIOU0123456789_'"
 
+# Each step is written as Spark SQL text and applied with ``selectExpr``, so
+# building the stemmer costs a handful of calls into the JVM rather than one
+# per expression node. ``w`` and ``cv`` stand for the word and its pattern.
 
-def cv_pattern(word: Column) -> Column:
-    """One 'v' per vowel and one 'c' per consonant of ``word``.
 
-    Letters, digits, '_' and apostrophe map by one character translation. A
-    ``y`` is a vowel exactly when the character before it is a consonant: a
-    leading ``y`` becomes 'c', then plain replacements settle each ``y`` after
-    a consonant and after a vowel. A word with another character, or with a
-    run of ``y`` left over, falls back to an exact fold over its characters.
-    """
-    mapped = F.translate(word, "aeiou" + _CONSONANT_CHARS, "vvvvv" + "c" * len(_CONSONANT_CHARS))
-    first = F.when(mapped.startswith("y"), F.concat(F.lit("c"), F.substring(mapped, 2, 1 << 30))).otherwise(mapped)
-    settled = F.replace(F.replace(first, F.lit("cy"), F.lit("cv")), F.lit("vy"), F.lit("vc"))
-    unresolved = F.length(F.translate(settled, "cv", "")) > 0
-    return F.when(unresolved, _cv_fold(word)).otherwise(settled)
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _prefix(text: Column, n: Column) -> Column:
-    return text.substr(F.lit(1), n)
+def _prefix(text: str, n: str) -> str:
+    return f"substr({text}, 1, {n})"
 
 
-def _measure(cv: Column, n: Column) -> Column:
+def _measure(cv: str, n: str) -> str:
     """m of the first ``n`` characters: the number of 'vc' transitions."""
     head = _prefix(cv, n)
-    return (F.length(head) - F.length(F.replace(head, F.lit("vc"), F.lit("")))) / 2
+    return f"((length({head}) - length(replace({head}, 'vc', ''))) div 2)"
 
 
-def _has_vowel(cv: Column, n: Column) -> Column:
-    return F.instr(_prefix(cv, n), "v") > 0
+def _has_vowel(cv: str, n: str) -> str:
+    return f"(instr({_prefix(cv, n)}, 'v') > 0)"
 
 
-def _char_at(text: Column, pos: Column) -> Column:
+def _char_at(text: str, pos: str) -> str:
     """1-based character."""
-    return text.substr(pos, F.lit(1))
+    return f"substr({text}, {pos}, 1)"
 
 
-def _double_consonant(word: Column, cv: Column, n: Column) -> Column:
+def _double_consonant(w: str, cv: str, n: str) -> str:
     """The first ``n`` characters end with two equal characters, the last a consonant."""
-    return (n >= 2) & (_char_at(word, n) == _char_at(word, n - 1)) & (_char_at(cv, n) == F.lit("c"))
+    return f"(({n}) >= 2 AND {_char_at(w, n)} = {_char_at(w, f'({n}) - 1')} AND {_char_at(cv, n)} = 'c')"
 
 
-def _ends_cvc(word: Column, cv: Column, n: Column) -> Column:
+def _ends_cvc(w: str, cv: str, n: str) -> str:
     """The first ``n`` characters end consonant-vowel-consonant, the last not w, x or y."""
-    return (n >= 3) & (cv.substr(n - 2, F.lit(3)) == F.lit("cvc")) & ~_char_at(word, n).isin("w", "x", "y")
+    return f"(({n}) >= 3 AND substr({cv}, ({n}) - 2, 3) = 'cvc' AND {_char_at(w, n)} NOT IN ('w', 'x', 'y'))"
 
 
-def _step1a(w: Column) -> Column:
-    n = F.length(w)
-    return (
-        F.when(w.endswith("sses"), _prefix(w, n - 2))
-        .when(w.endswith("ies"), _prefix(w, n - 2))
-        .when(w.endswith("ss"), w)
-        .when(w.endswith("s"), _prefix(w, n - 1))
-        .otherwise(w)
-    )
+def cv_pattern_sql(word: str) -> str:
+    """One 'v' per vowel and one 'c' per consonant of ``word``, as SQL.
 
-
-def _step1b(w: Column, cv: Column) -> Column:
-    n = F.length(w)
-    ed = w.endswith("ed") & _has_vowel(cv, n - 2)
-    ing = w.endswith("ing") & _has_vowel(cv, n - 3)
-    k = F.when(ed, n - 2).otherwise(n - 3)
+    Letters, digits, '_' and apostrophe map by one character translation. A
+    ``y`` is a vowel exactly when the character before it is a consonant: a
+    leading ``y`` becomes 'c', then plain replacements settle each ``y`` after
+    a consonant and after a vowel. A word with another character, or with a
+    run of ``y`` left over, falls back to an exact fold over its characters.
+    """
+    mapped = f"translate({word}, {_lit('aeiou' + _CONSONANT_CHARS)}, {_lit('vvvvv' + 'c' * len(_CONSONANT_CHARS))})"
+    first = f"(CASE WHEN startswith({mapped}, 'y') THEN concat('c', substr({mapped}, 2)) ELSE {mapped} END)"
+    settled = f"replace(replace({first}, 'cy', 'cv'), 'vy', 'vc')"
+    fold = (f"aggregate(split({word}, ''), '', (acc, ch) -> concat(acc, CASE WHEN ch IN ('a', 'e', 'i', 'o', 'u') "
+            f"THEN 'v' WHEN ch = 'y' AND substr(acc, -1, 1) = 'c' THEN 'v' ELSE 'c' END))")
+    return f"(CASE WHEN length(translate({settled}, 'cv', '')) > 0 THEN {fold} ELSE {settled} END)"
+
+
+def _step1a(w: str) -> str:
+    n = f"length({w})"
+    return (f"CASE WHEN endswith({w}, 'sses') THEN {_prefix(w, f'{n} - 2')} "
+            f"WHEN endswith({w}, 'ies') THEN {_prefix(w, f'{n} - 2')} "
+            f"WHEN endswith({w}, 'ss') THEN {w} "
+            f"WHEN endswith({w}, 's') THEN {_prefix(w, f'{n} - 1')} ELSE {w} END")
+
+
+def _step1b(w: str, cv: str) -> str:
+    n = f"length({w})"
+    ed = f"(endswith({w}, 'ed') AND {_has_vowel(cv, f'{n} - 2')})"
+    ing = f"(endswith({w}, 'ing') AND {_has_vowel(cv, f'{n} - 3')})"
+    k = f"(CASE WHEN {ed} THEN {n} - 2 ELSE {n} - 3 END)"
     stem = _prefix(w, k)
-    tidy = (
-        F.when(stem.endswith("at") | stem.endswith("bl") | stem.endswith("iz"), F.concat(stem, F.lit("e")))
-        .when(_double_consonant(w, cv, k) & ~_char_at(w, k).isin("l", "s", "z"), _prefix(w, k - 1))
-        .when((_measure(cv, k) == 1) & _ends_cvc(w, cv, k), F.concat(stem, F.lit("e")))
-        .otherwise(stem)
-    )
-    return (
-        F.when(w.endswith("eed"), F.when(_measure(cv, n - 3) > 0, _prefix(w, n - 1)).otherwise(w))
-        .when(ed | ing, tidy)
-        .otherwise(w)
-    )
+    tidy = (f"CASE WHEN endswith({stem}, 'at') OR endswith({stem}, 'bl') OR endswith({stem}, 'iz') "
+            f"THEN concat({stem}, 'e') "
+            f"WHEN {_double_consonant(w, cv, k)} AND {_char_at(w, k)} NOT IN ('l', 's', 'z') "
+            f"THEN {_prefix(w, f'{k} - 1')} "
+            f"WHEN {_measure(cv, k)} = 1 AND {_ends_cvc(w, cv, k)} THEN concat({stem}, 'e') "
+            f"ELSE {stem} END")
+    eed = f"CASE WHEN {_measure(cv, f'{n} - 3')} > 0 THEN {_prefix(w, f'{n} - 1')} ELSE {w} END"
+    return f"CASE WHEN endswith({w}, 'eed') THEN {eed} WHEN {ed} OR {ing} THEN {tidy} ELSE {w} END"
 
 
-def _step1c(w: Column, cv: Column) -> Column:
-    n = F.length(w)
-    return F.when(w.endswith("y") & _has_vowel(cv, n - 1), F.concat(_prefix(w, n - 1), F.lit("i"))).otherwise(w)
+def _step1c(w: str, cv: str) -> str:
+    n = f"length({w})"
+    return (f"CASE WHEN endswith({w}, 'y') AND {_has_vowel(cv, f'{n} - 1')} "
+            f"THEN concat({_prefix(w, f'{n} - 1')}, 'i') ELSE {w} END")
 
 
-def _longest_suffix(w: Column, suffixes) -> Column:
+def _longest_suffix(w: str, suffixes) -> str:
     """The longest of ``suffixes`` that ``w`` ends with, or ''."""
-    out = None
-    for suffix in sorted(suffixes, key=len, reverse=True):
-        out = F.when(w.endswith(suffix), F.lit(suffix)) if out is None else out.when(w.endswith(suffix), F.lit(suffix))
-    return out.otherwise(F.lit(""))
+    branches = " ".join(f"WHEN endswith({w}, {_lit(x)}) THEN {_lit(x)}"
+                        for x in sorted(suffixes, key=len, reverse=True))
+    return f"(CASE {branches} ELSE '' END)"
 
 
-def _replace_rules(w: Column, cv: Column, rules, min_measure: int) -> Column:
+def _replace_rules(w: str, cv: str, rules, min_measure: int) -> str:
     """Replace the longest matching suffix when the stem's m exceeds ``min_measure``."""
-    suffix = _longest_suffix(w, [suffix for suffix, _ in rules])
-    replacement = F.create_map(*[F.lit(x) for rule in rules for x in rule])[suffix]
-    k = F.length(w) - F.length(suffix)
-    applies = (F.length(suffix) > 0) & (_measure(cv, k) > min_measure)
-    return F.when(applies, F.concat(_prefix(w, k), replacement)).otherwise(w)
+    suffix = _longest_suffix(w, [x for x, _ in rules])
+    replacement = "(CASE " + " ".join(f"WHEN endswith({w}, {_lit(x)}) THEN {_lit(r)}"
+                                      for x, r in sorted(rules, key=lambda rule: len(rule[0]), reverse=True)) + " END)"
+    k = f"(length({w}) - length({suffix}))"
+    return (f"CASE WHEN length({suffix}) > 0 AND {_measure(cv, k)} > {min_measure} "
+            f"THEN concat({_prefix(w, k)}, {replacement}) ELSE {w} END")
 
 
-def _step4(w: Column, cv: Column) -> Column:
+def _step4(w: str, cv: str) -> str:
     suffix = _longest_suffix(w, STEP4_SUFFIXES)
-    k = F.length(w) - F.length(suffix)
-    allowed = (F.length(suffix) > 0) & (_measure(cv, k) > 1)
-    ion_ok = (suffix != F.lit("ion")) | ((k >= 1) & _char_at(w, k).isin("s", "t"))
-    return F.when(allowed & ion_ok, _prefix(w, k)).otherwise(w)
-
-
-def _step5(w: Column, cv: Column) -> Column:
-    n = F.length(w)
-    a = _measure(cv, n - 1)
-    drop_e = w.endswith("e") & ((a > 1) | ((a == 1) & ~_ends_cvc(w, cv, n - 1)))
-    w5a = F.when(drop_e, _prefix(w, n - 1)).otherwise(w)
-    n5a = F.length(w5a)
+    k = f"(length({w}) - length({suffix}))"
+    ion_ok = f"({suffix} != 'ion' OR ({k} >= 1 AND {_char_at(w, k)} IN ('s', 't')))"
+    return f"CASE WHEN length({suffix}) > 0 AND {_measure(cv, k)} > 1 AND {ion_ok} THEN {_prefix(w, k)} ELSE {w} END"
+
+
+def _step5(w: str, cv: str) -> str:
+    n = f"length({w})"
+    a = _measure(cv, f"{n} - 1")
+    drop_e = f"(endswith({w}, 'e') AND ({a} > 1 OR ({a} = 1 AND NOT {_ends_cvc(w, cv, f'{n} - 1')})))"
+    w5a = f"(CASE WHEN {drop_e} THEN {_prefix(w, f'{n} - 1')} ELSE {w} END)"
+    n5a = f"length({w5a})"
     # The pattern of w5a is a prefix of the pattern of w.
-    return F.when(w5a.endswith("ll") & (_measure(cv, n5a) > 1), _prefix(w5a, n5a - 1)).otherwise(w5a)
+    return f"CASE WHEN endswith({w5a}, 'll') AND {_measure(cv, n5a)} > 1 THEN {_prefix(w5a, f'{n5a} - 1')} ELSE {w5a} END"
 
 
 def stem_column(df: DataFrame, token_col: str = "token", term_col: str = "term") -> DataFrame:
@@ -187,24 +175,22 @@ def stem_column(df: DataFrame, token_col: str = "token", term_col: str = "term")
     The result is a chain of projections; callers that filter or join on the
     stem should put a barrier after it (see ``stem_vocabulary``).
     """
-    others = [F.col(c) for c in df.columns if c not in (_W, _CV)]
-    tok = F.col(token_col)
-    w = F.col(_W)
-    cv = F.col(_CV)
+    others = [f"`{c}`" for c in df.columns if c not in (_W, _CV)]
+    tok, w, cv = f"`{token_col}`", f"`{_W}`", f"`{_CV}`"
 
-    def step(frame: DataFrame, expr: Column, with_cv: bool = True) -> DataFrame:
-        frame = frame.select(*others, expr.alias(_W))
+    def step(frame: DataFrame, expr: str, with_cv: bool = True) -> DataFrame:
+        frame = frame.selectExpr(*others, f"{expr} AS {w}")
         if with_cv:
-            frame = frame.select(*others, w, cv_pattern(w).alias(_CV))
+            frame = frame.selectExpr(*others, w, f"{cv_pattern_sql(w)} AS {cv}")
         return frame
 
     out = step(df, _step1a(tok))
     out = step(out, _step1b(w, cv))
     # Step 1c changes at most the last character and every step 2 suffix has at
     # least three characters, so the pattern of step 1b's result serves step 2.
-    out = out.select(*others, _step1c(w, cv).alias(_W), cv)
+    out = out.selectExpr(*others, f"{_step1c(w, cv)} AS {w}", cv)
     out = step(out, _replace_rules(w, cv, STEP2_RULES, 0))
     out = step(out, _replace_rules(w, cv, STEP3_RULES, 0))
     out = step(out, _step4(w, cv))
-    out = out.select(*others, _step5(w, cv).alias(_W))
-    return out.select(*others, F.when(F.length(tok) < 3, tok).otherwise(w).alias(term_col))
+    out = out.selectExpr(*others, f"{_step5(w, cv)} AS {w}")
+    return out.selectExpr(*others, f"CASE WHEN length({tok}) < 3 THEN {tok} ELSE {w} END AS `{term_col}`")
