@@ -52,3 +52,22 @@ def test_export_stream_matches_batch_flags(spark, tiny_dir, scratch):
     assert rows_of_spark(flags) == rows_of_spark(revisions.search_flags_combined(spark, tiny_dir))
     n_records = ES.ingested_records(spark, state).count()
     assert n_records == revisions.postings(spark, tiny_dir).count() + revisions.locations(spark, tiny_dir).count()
+
+
+def test_batch_table_snapshots_keep_the_newest_row_per_key(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from textmill.streaming.state import BatchTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = BatchTable(spark, os.path.join(scratch, "t"), schema, ["k"], snapshot_every=2)
+    expected = {}
+    for b in range(7):
+        rows = [(f"k{(b * 3 + i) % 5}", b * 10 + i) for i in range(2)]
+        table.write(spark.createDataFrame(rows, schema), b)
+        expected.update(dict(rows))
+        if b == 3:
+            table.write(spark.createDataFrame(rows, schema), b)  # a replayed batch
+        got = {r["k"]: r["v"] for r in table.latest(before=b + 1).collect()}
+        assert got == expected
+    assert sorted(table._snapshots()) == [1, 3, 5]

@@ -36,6 +36,8 @@ from textmill.streaming.state import BatchTable
 
 # Hash buckets of the line and document-term state tables.
 STATE_BUCKETS = 1024
+# Batches between snapshots of the keyed state tables.
+SNAPSHOT_EVERY = 10
 # A file modified more than this long before it arrived is late.
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -57,21 +59,22 @@ class CorpusState:
         root = root.rstrip("/")
         long_ = LongType()
 
-        def table(name, fields, keys, bucket_by=None):
-            return BatchTable(spark, f"{root}/{name}", StructType(fields), keys, bucket_by)
+        def table(name, fields, keys, bucket_by=None, snapshots=False):
+            return BatchTable(spark, f"{root}/{name}", StructType(fields), keys, bucket_by,
+                              SNAPSHOT_EVERY if snapshots else None)
 
         self.lines = table("lines", [_s("doc_id"), _s("file_path"), _s("line_offset", long_), _s("line"),
                                      _s("arrived_at", TimestampType()), _s("modified_at", TimestampType())],
                            ["file_path", "line_offset"], ("file_path", STATE_BUCKETS))
-        self.totals = table("totals", [_s("n_nouns", long_), _s("n_tokens", long_)], [])
+        self.totals = table("totals", [_s("n_nouns", long_), _s("n_tokens", long_)], [], snapshots=True)
         self.doc_terms = table("doc_terms", [_s("doc_id"), _s("term")], ["doc_id", "term"], ("doc_id", STATE_BUCKETS))
-        self.df = table("df", [_s("term"), _s("df", long_)], ["term"])
+        self.df = table("df", [_s("term"), _s("df", long_)], ["term"], snapshots=True)
         self.tfidf = table("tfidf", [_s("doc_id"), _s("term"), _s("tf", long_), _s("df", long_),
-                                     _s("score", DoubleType())], ["doc_id", "term"])
+                                     _s("score", DoubleType())], ["doc_id", "term"], snapshots=True)
         self.day_terms = table("day_terms", [_s("day", DateType()), _s("term"), _s("doc_id")],
                                ["day", "term", "doc_id"], ("doc_id", STATE_BUCKETS))
         self.daily = table("daily", [_s("day", DateType()), _s("term"), _s("n", long_), _s("n_docs", long_)],
-                           ["day", "term"])
+                           ["day", "term"], snapshots=True)
         self.late_files = table("late_files", [_s("file_path"), _s("arrived_at", TimestampType()),
                                                _s("modified_at", TimestampType())], ["file_path"])
         self.first_days = table("first_days", [_s("term"), _s("day", DateType())], ["term", "day"])

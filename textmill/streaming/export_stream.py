@@ -10,6 +10,9 @@ batch:
 * recomputes the search flags of just the ids the batch touched, from all of
   their stored records, and upserts them into ``flags``.
 
+Records are hash-bucketed by id, so both lookups read only the buckets of the
+batch's ids.
+
 State is partitioned by micro-batch (see :mod:`textmill.streaming.state`).
 """
 
@@ -24,6 +27,11 @@ from textmill.operators.search import search_flags
 from textmill.sources.exports import parse_keyword_lines, parse_uri_lines
 from textmill.streaming.state import BatchTable
 
+# Batches between snapshots of the flag table.
+SNAPSHOT_EVERY = 10
+# Hash buckets of the record table, by revision id.
+RECORD_BUCKETS = 1024
+
 EXPORT_INPUT = StructType([
     StructField("src_file", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
 ])
@@ -35,14 +43,15 @@ class ExportState:
         s, n = StringType(), LongType()
         self.records = BatchTable(spark, f"{root}/records", StructType([
             StructField("kind", s), StructField("src_file", s), StructField("line_no", n),
-            StructField("doc_id", s), StructField("value", s)]), ["kind", "src_file", "line_no"])
+            StructField("doc_id", s), StructField("value", s)]), ["kind", "src_file", "line_no"],
+            bucket_by=("doc_id", RECORD_BUCKETS))
         self.rejects = BatchTable(spark, f"{root}/rejects", StructType([
             StructField("kind", s), StructField("src_file", s), StructField("line_no", n),
             StructField("line", s)]), ["kind", "src_file", "line_no"])
         self.flags = BatchTable(spark, f"{root}/flags", StructType([
             StructField("doc_id", s), StructField("url", s), StructField("n_query_terms", IntegerType()),
             StructField("has_all", BooleanType()), StructField("has_any", BooleanType()),
-            StructField("has_only", BooleanType())]), ["doc_id"])
+            StructField("has_only", BooleanType())]), ["doc_id"], snapshot_every=SNAPSHOT_EVERY)
 
 
 class ExportBatchUpdater:
@@ -57,12 +66,16 @@ class ExportBatchUpdater:
                                  F.col("term").alias("value")).unionByName(
             uri.rows.select(F.lit("uris").alias("kind"), "src_file", "line_no", "doc_id", F.col("url").alias("value")))
         key = ["kind", "src_file", "line_no"]
-        s.records.write(records.dropDuplicates(key).join(s.records.rows(before=batch_id), key, "left_anti"), batch_id)
+        # A line's id decides its bucket, so a replayed line is looked up only
+        # among the buckets of this batch's ids.
+        seen = s.records.rows(before=batch_id, buckets=s.records.buckets(records)).select(*key)
+        s.records.write(records.dropDuplicates(key).join(seen, key, "left_anti"), batch_id)
         rejects = kw.rejects.select(F.lit("keywords").alias("kind"), "*").unionByName(
             uri.rejects.select(F.lit("uris").alias("kind"), "*"))
         s.rejects.write(rejects.dropDuplicates(key), batch_id)
-        touched = s.records.batch(batch_id).select("doc_id").distinct()
-        mine = s.records.rows().join(touched, "doc_id", "left_semi")
+        added = s.records.batch(batch_id)
+        touched = added.select("doc_id").distinct()
+        mine = s.records.rows(buckets=s.records.buckets(added)).join(touched, "doc_id", "left_semi")
         postings = mine.where(F.col("kind") == "keywords").select("doc_id", F.col("value").alias("term"))
         locations = mine.where(F.col("kind") == "uris").select("doc_id", F.col("value").alias("url"))
         s.flags.write(search_flags(postings, locations), batch_id)

@@ -5,7 +5,9 @@ A streaming job writes what batch ``b`` adds or changes into partition
 ``< b`` as the state before the batch. Replaying a batch after a restart
 therefore rewrites the same partition from the same inputs: the tables are
 idempotent without any transaction log. Readers take the latest row per key
-(merge on read).
+(merge on read). Every ``snapshot_every`` batches a table also writes its
+newest rows to a snapshot folder, and readers start from the newest complete
+snapshot, so a long stream does not re-read its whole history each batch.
 """
 
 from __future__ import annotations
@@ -29,12 +31,31 @@ class BatchTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
-                 bucket_by: tuple[str, int] | None = None):
+                 bucket_by: tuple[str, int] | None = None, snapshot_every: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
         self.bucket_by = bucket_by
+        self.snapshot_every = snapshot_every
+        self.snapshot_root = path.rstrip("/") + "__snapshots"
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop, hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _snapshots(self) -> list[int]:
+        """Batch ids of complete snapshots (those whose write finished)."""
+        root, fs = self._fs_path(self.snapshot_root)
+        if not fs.exists(root):
+            return []
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(self._fs_path(f"{status.getPath().toString()}/_SUCCESS")[0]):
+                done.append(int(name.split("=", 1)[1]))
+        return done
 
     def bucket_of(self, df: DataFrame) -> Column:
         column, n = self.bucket_by
@@ -66,6 +87,10 @@ class BatchTable:
         out = df.select(*cols, F.lit(batch_id).cast("long").alias(BATCH))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            # A replayed batch rewrites the same snapshot from the same partitions.
+            self.latest(before=batch_id + 1).write.mode("overwrite").parquet(
+                f"{self.snapshot_root}/upto={batch_id}")
 
     def rows(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """Every stored row (of batches before ``before``, in ``buckets``), with its batch id."""
@@ -82,7 +107,16 @@ class BatchTable:
         return rows.drop(BUCKET) if self.bucket_by else rows
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The newest row per key (of batches before ``before``)."""
+        """The newest row per key (of batches before ``before``).
+
+        Starts from the newest complete snapshot older than ``before`` and
+        adds only the partitions written after it.
+        """
+        usable = [u for u in self._snapshots() if before is None or u < before]
         rows = self.rows(before)
+        if usable:
+            upto = max(usable)
+            base = self.spark.read.schema(self.schema).parquet(f"{self.snapshot_root}/upto={upto}")
+            rows = base.withColumn(BATCH, F.lit(upto).cast("long")).unionByName(rows.where(F.col(BATCH) > upto))
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", BATCH)
