@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.porter import stem_column
 from textmill.functions.tokenize import class_tokens, word_tokens
+from textmill.session import parallelism
 
 LINE_KEY = ["doc_id", "file_path", "line_offset"]
 
@@ -67,7 +68,7 @@ def stem_vocabulary(token_counts: DataFrame) -> DataFrame:
     # Stemming costs tens of microseconds a word; an explicit partition count
     # (which adaptive execution keeps) spreads it over every core even when
     # the vocabulary is a few megabytes.
-    vocabulary = vocabulary.repartition(token_counts.sparkSession.sparkContext.defaultParallelism)
+    vocabulary = vocabulary.repartition(parallelism(token_counts.sparkSession))
     stemmed = stem_column(vocabulary, "token", "_stem")
     return stemmed.select("token", F.explode(F.array("_stem")).alias("term"))
 

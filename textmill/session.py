@@ -24,6 +24,14 @@ TEXT_TABLES = (
 )
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores the session can use; the shuffle partition count where that is not exposed."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

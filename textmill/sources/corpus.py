@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.session import parallelism
+
 LINE_COLUMNS = ["doc_id", "file_path", "line_offset", "line"]
 
 
@@ -94,8 +96,12 @@ def spread(df: DataFrame) -> DataFrame:
     a shuffle before tokenizing, that task would do all of the work. Inputs
     that already split widely are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores = parallelism(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def lines_from_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
