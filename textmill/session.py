@@ -13,16 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TEXT_TABLES = (
-    "article_lines",
-    "keyword_lines",
-    "uri_lines",
-    "stored_frequencies",
-    "tag_lexicon",
-    "tag_suffixes",
-    "tagged_sentences",
-)
-
 
 def parallelism(spark: SparkSession) -> int:
     """Cores the session can use; the shuffle partition count where that is not exposed."""

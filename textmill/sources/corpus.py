@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from textmill.session import parallelism
 
-LINE_COLUMNS = ["doc_id", "file_path", "line_offset", "line"]
-
-
 def is_hidden(file_name: Column) -> Column:
     """Files a folder reader skips: names starting with '_' or '.'."""
     return file_name.startswith("_") | file_name.startswith(".")
