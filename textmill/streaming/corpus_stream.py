@@ -35,7 +35,7 @@ from textmill.sources.corpus import corpus_lines
 from textmill.streaming.state import BatchTable
 
 # Hash buckets of the line and document-term state tables.
-STATE_BUCKETS = 1024
+STATE_BUCKETS = 64
 # Batches between snapshots of the keyed state tables.
 SNAPSHOT_EVERY = 10
 # A file modified more than this long before it arrived is late.

@@ -30,7 +30,7 @@ from textmill.streaming.state import BatchTable
 # Batches between snapshots of the flag table.
 SNAPSHOT_EVERY = 10
 # Hash buckets of the record table, by revision id.
-RECORD_BUCKETS = 1024
+RECORD_BUCKETS = 64
 
 EXPORT_INPUT = StructType([
     StructField("src_file", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
