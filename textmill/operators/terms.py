@@ -89,8 +89,14 @@ def term_frequency(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """Distinct documents per term, from a term-frequency table: ``term, df``."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """Distinct documents per term, from a term-frequency table: ``term, df``.
+
+    Every row has ``tf >= 1``, so counting rows with ``tf > 0`` counts them
+    all; reading ``tf`` keeps the term-frequency aggregate in this branch
+    identical to the one scores use, so a plan joining the two computes it
+    once and reuses its exchange instead of tokenizing the corpus again.
+    """
+    return tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
 
 
 def idf_weight(df: Column, idf: str = "integer") -> Column:
