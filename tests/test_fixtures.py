@@ -262,3 +262,12 @@ def test_named_tag_statistics(spark):
     assert G.token_count(lines.limit(0)).count() == 0
     postings, _ = search_inputs(spark)
     assert S.filter_terms(postings).count() == 9
+
+
+def test_malformed_lines_can_fail_the_job(spark):
+    lines = spark.createDataFrame([("k", 1, "7\tfire"), ("k", 2, "7")], "src_file string, line_no long, line string")
+    assert parse_keyword_lines(lines).rows.count() == 1
+    with pytest.raises(Exception, match="malformed export line"):
+        parse_keyword_lines(lines, on_malformed="error").rows.collect()
+    clean = lines.where("line_no = 1")
+    assert parse_uri_lines(clean, on_malformed="error").rows.count() == 1

@@ -40,8 +40,15 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _split_two(raw: DataFrame, field_class: str, separator_class: str, first: str, second: str) -> Parsed:
+def _split_two(raw: DataFrame, field_class: str, separator_class: str, first: str, second: str,
+               on_malformed: str = "reject") -> Parsed:
+    if on_malformed not in ("reject", "error"):
+        raise ValueError(f"on_malformed must be 'reject' or 'error', not {on_malformed!r}")
     fields = raw.select("src_file", "line_no", "line", split_runs(F.col("line"), field_class, separator_class).alias("_f"))
+    if on_malformed == "error":
+        where = F.concat_ws(":", F.col("src_file"), F.col("line_no").cast("string"))
+        fields = fields.where(F.when(F.size("_f") >= 2, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed export line (fewer than two fields) at "), where))))
     good = fields.where(F.size("_f") >= 2).select(
         "src_file",
         "line_no",
@@ -52,25 +59,27 @@ def _split_two(raw: DataFrame, field_class: str, separator_class: str, first: st
     return Parsed(good, bad)
 
 
-def parse_keyword_lines(keyword_lines: DataFrame) -> Parsed:
+def parse_keyword_lines(keyword_lines: DataFrame, on_malformed: str = "reject") -> Parsed:
     """Keyword postings ``src_file, line_no, doc_id, term``.
 
     Fields are split at runs of characters other than ASCII letters, digits,
     '_' and apostrophe, so ``12-3<TAB>fire`` gives id ``12`` and keyword ``3``.
     Later fields are ignored, no header is skipped, and a line with fewer than
-    two fields is a reject. Repeated lines stay repeated rows.
+    two fields is a reject, or fails the job with ``on_malformed='error'``.
+    Repeated lines stay repeated rows.
     """
-    return _split_two(keyword_lines, WORD_CHAR, NON_WORD_CHAR, "doc_id", "term")
+    return _split_two(keyword_lines, WORD_CHAR, NON_WORD_CHAR, "doc_id", "term", on_malformed)
 
 
-def parse_uri_lines(uri_lines: DataFrame) -> Parsed:
+def parse_uri_lines(uri_lines: DataFrame, on_malformed: str = "reject") -> Parsed:
     """Revision locations ``src_file, line_no, doc_id, url``.
 
     Fields are split at runs of ASCII white space; a line opening with white
     space therefore has the empty id. A line with fewer than two fields is a
-    reject. An id may have several URLs.
+    reject, or fails the job with ``on_malformed='error'``. An id may have
+    several URLs.
     """
-    return _split_two(uri_lines, NON_ASCII_SPACE_CHAR, ASCII_SPACE_CHAR, "doc_id", "url")
+    return _split_two(uri_lines, NON_ASCII_SPACE_CHAR, ASCII_SPACE_CHAR, "doc_id", "url", on_malformed)
 
 
 def parse_stored_frequencies(stored_lines: DataFrame) -> DataFrame:
