@@ -27,7 +27,7 @@ from textmill.operators import search as S
 from textmill.operators import tagging as G
 from textmill.operators import terms as T
 from textmill.sources.corpus import read_corpus_folder
-from textmill.sources.exports import parse_keyword_lines, parse_stored_frequencies, parse_uri_lines, read_export_files
+from textmill.sources.exports import parse_keyword_lines, parse_uri_lines, read_export_files, read_stored_frequencies
 from textmill.sources.sinks import tab_line, write_lines
 
 
@@ -69,7 +69,7 @@ def document_frequency(spark, corpus, out) -> None:
 def tfidf(spark, frequency_file, corpus, out, missing_out=None) -> None:
     """Integer-mode scores of the corpus against a stored frequency file."""
     tf = T.term_frequency(read_corpus_folder(spark, corpus))
-    stored = parse_stored_frequencies(read_export_files(spark, frequency_file))
+    stored = read_stored_frequencies(spark, frequency_file)
     scored = T.tfidf_score(T.attach_document_frequency(tf, stored, "drop"), "integer")
     line = tab_line(F.col("doc_id"), F.col("term"), F.col("score"))
     write_lines(scored.select("term", "doc_id", line.alias("line")), out, [F.col("term"), F.col("doc_id")])

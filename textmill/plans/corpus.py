@@ -13,7 +13,7 @@ from textmill.functions.tokenize import class_tokens, is_blank, word_tokens
 from textmill.operators import terms as T
 from textmill.session import checkpointed, read_table, scratch_path
 from textmill.sources.corpus import corpus_lines, is_hidden, lines_from_documents
-from textmill.sources.exports import parse_stored_frequencies
+from textmill.sources.exports import parse_stored_frequencies, read_stored_frequencies
 from textmill.sources.sinks import tab_line, write_lines
 
 # Free-text query of the ranked document search.
@@ -126,12 +126,7 @@ def corpus_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     dfs = T.document_frequency(tf)
     path = out_dir or scratch_path(spark, "document-frequency")
     write_lines(dfs.select("term", tab_line(F.col("term"), F.col("df")).alias("line")), path, [F.col("term")])
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("src_file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    reloaded = parse_stored_frequencies(raw)
+    reloaded = read_stored_frequencies(spark, path)
     scored = T.tfidf_score(T.attach_document_frequency(tf, reloaded, "error"), "integer")
     return scored.select("doc_id", "term", "score")
 

@@ -104,3 +104,8 @@ def parse_stored_frequencies(stored_lines: DataFrame) -> DataFrame:
         F.struct("line_no", "src_file").alias("_at"),
     )
     return rows.groupBy("term").agg(F.max_by("df", "_at").alias("df"))
+
+
+def read_stored_frequencies(spark: SparkSession, path: str) -> DataFrame:
+    """A stored ``term<TAB>df`` file or folder (plain or gzip) as ``term, df``."""
+    return parse_stored_frequencies(read_export_files(spark, path))
