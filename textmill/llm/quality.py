@@ -209,7 +209,9 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def filter_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the base rule and are probably good, columns unchanged."""
-    features = text_features(docs.select(F.col(text_col).alias("_text")), "_text").drop("_text")
+    features = checkpointed(text_features(docs.select(F.col(text_col).alias("_text")), "_text").drop("_text"))
     model = fit_rules(features)
     everything = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text_col).alias("_text"))
-    return judge(text_features(everything, "_text"), model).where("kept").select("_row.*")
+    judged = judge(text_features(everything, "_text"), model)
+    # A filter would be pushed below the features and compute them once for each use.
+    return judged.select("_row", F.explode(F.when(F.col("kept"), F.array(F.lit(True))))).select("_row.*")
