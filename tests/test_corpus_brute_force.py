@@ -274,7 +274,8 @@ def test_tagger_accuracy(spark, folder, tagger):
 
 def test_approximate_queries_within_their_bounds(spark, folder, lines):
     tf = brute.term_frequency(lines, keep_empty=False)
-    exact = Counter(d for (d, _) in tf)
+    exact = Counter({r["doc_id"]: 0 for r in lines})
+    exact.update(d for (d, _) in tf)
     exact[None] = len({t for (_, t) in tf})
     est = {r["doc_id"]: r["n_terms_est"] for r in approx.approx_distinct_terms(spark, folder).collect()}
     assert set(est) == set(exact)

@@ -55,3 +55,32 @@ def test_ordered_export_has_no_single_partition_window_over_rows(spark, tiny_dir
     df = exports.document_frequency_export_text(spark, tiny_dir)
     plan = plan_text(df)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_hot_term_is_split_in_the_frequency_join(spark):
+    """One invented term makes up most rows; its partition is split, and the scores stay right."""
+    from textmill.operators.terms import attach_document_frequency
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tf = spark.range(0, 200_000, 1, 16).selectExpr("uuid() doc_id", "if(id % 10 < 8, 'hot', concat('t', id)) term", "1L tf")
+        joined = attach_document_frequency(tf, tf.groupBy("term").count().withColumnRenamed("count", "df"))
+        assert joined.where("term = 'hot' and df = 160000").count() == 160_000
+        joined.collect()
+        assert "skew=true" in plan_text(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_bad_stored_count_fails_whatever_is_read(spark):
+    from textmill.sources.exports import parse_stored_frequencies
+
+    for count in ("x", "0"):
+        stored = spark.createDataFrame([("f", 1, f"fire\t{count}")], "src_file string, line_no bigint, line string")
+        with pytest.raises(Exception, match="not a positive integer"):
+            parse_stored_frequencies(stored).select("term").collect()

@@ -67,10 +67,14 @@ def document_frequency(spark, corpus, out) -> None:
 
 
 def tfidf(spark, frequency_file, corpus, out, missing_out=None) -> None:
-    """Integer-mode scores of the corpus against a stored frequency file."""
+    """Integer-mode scores of the corpus against a stored frequency file.
+
+    A term without a stored frequency fails the job, unless ``missing_out``
+    names a folder for such terms; then they are written there and not scored.
+    """
     tf = T.term_frequency(read_corpus_folder(spark, corpus))
     stored = read_stored_frequencies(spark, frequency_file)
-    scored = T.tfidf_score(T.attach_document_frequency(tf, stored, "drop"), "integer")
+    scored = T.tfidf_score(T.attach_document_frequency(tf, stored, "error" if missing_out is None else "drop"), "integer")
     line = tab_line(F.col("doc_id"), F.col("term"), F.col("score"))
     write_lines(scored.select("term", "doc_id", line.alias("line")), out, [F.col("term"), F.col("doc_id")])
     if missing_out is not None:

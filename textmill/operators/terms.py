@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.porter import stem_column
 from textmill.functions.tokenize import class_tokens, word_tokens
-from textmill.session import parallelism
+from textmill.session import parallelism, splittable
 
 LINE_KEY = ["doc_id", "file_path", "line_offset"]
 
@@ -121,10 +121,10 @@ def attach_document_frequency(tf: DataFrame, dfs: DataFrame, on_missing: str = "
     would divide by zero), which :func:`parse_stored_frequencies` enforces.
     """
     if on_missing == "drop":
-        return tf.join(dfs, "term", "inner")
+        return tf.join(splittable(dfs), "term", "inner")
     if on_missing != "error":
         raise ValueError(f"on_missing must be 'error' or 'drop', not {on_missing!r}")
-    joined = tf.join(dfs, "term", "left")
+    joined = tf.join(splittable(dfs), "term", "left")
     checked = F.when(
         F.col("df").isNull(),
         F.raise_error(F.concat(F.lit("no document frequency for term: "), F.col("term"))),
@@ -140,5 +140,5 @@ def tfidf_score(tf_df: DataFrame, idf: str = "integer") -> DataFrame:
 def tfidf(lines: DataFrame, idf: str = "real", keep_empty: bool = True) -> DataFrame:
     """``doc_id, term, tf, df, score`` with document frequency from the same corpus."""
     tf = term_frequency(lines, keep_empty)
-    scored = tfidf_score(tf.join(document_frequency(tf), "term"), idf)
+    scored = tfidf_score(tf.join(splittable(document_frequency(tf)), "term"), idf)
     return scored.select("doc_id", "term", "tf", "df", "score")

@@ -24,14 +24,17 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str, lg_config_k: int
 
     One HLL sketch per document is built straight from the stemmed token
     counts, with no ``(doc_id, term)`` de-duplication; the corpus estimate is
-    the union of the document sketches, so no second pass over the tokens.
+    the union of the document sketches, so no second pass over the tokens. A
+    document without words has an estimate of 0.
     """
-    counts = T.word_token_counts(presence_lines(spark, tables_dir), keep_empty=False)
+    corpus_lines = presence_lines(spark, tables_dir)
+    counts = T.word_token_counts(corpus_lines, keep_empty=False)
     stems = T.stem_vocabulary(counts)
     sketches = counts.join(stems, "token").groupBy("doc_id").agg(
         F.hll_sketch_agg("term", lg_config_k).alias("sketch")
     )
-    per_doc = sketches.select("doc_id", F.hll_sketch_estimate("sketch").alias("n_terms_est"))
+    estimates = sketches.select("doc_id", F.hll_sketch_estimate("sketch").alias("n_terms_est"))
+    per_doc = corpus_lines.select("doc_id").distinct().join(estimates, "doc_id", "left").fillna(0, "n_terms_est")
     corpus = sketches.agg(F.hll_union_agg("sketch").alias("sketch")).select(
         F.lit(None).cast("string").alias("doc_id"), F.hll_sketch_estimate("sketch").alias("n_terms_est")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.tokenize import class_tokens, is_blank, word_tokens
 from textmill.operators import terms as T
-from textmill.session import checkpointed, read_table, scratch_path
+from textmill.session import checkpointed, read_table, scratch_path, splittable
 from textmill.sources.corpus import corpus_lines, is_hidden, lines_from_documents
 from textmill.sources.exports import parse_stored_frequencies, read_stored_frequencies
 from textmill.sources.sinks import tab_line, write_lines
@@ -256,7 +256,7 @@ def ranked_document_search(spark: SparkSession, tables_dir: str, query: str = RA
     token_counts = T.word_token_counts(corpus, keep_empty=True)
     stems = T.stem_vocabulary(token_counts).join(q_terms, "term", "left_semi")
     tf = token_counts.join(stems, "token").groupBy("doc_id", "term").agg(F.sum("n").alias("tf"))
-    scored = T.tfidf_score(tf.join(T.document_frequency(tf), "term"), "real")
+    scored = T.tfidf_score(tf.join(splittable(T.document_frequency(tf)), "term"), "real")
     per_doc = scored.groupBy("doc_id").agg(F.sum("score").alias("score"), F.count(F.lit(1)).cast("int").alias("n_matched"))
     best = per_doc.orderBy(F.col("score").desc(), F.col("doc_id")).limit(top)
     w = Window.orderBy(F.col("score").desc(), F.col("doc_id"))
@@ -319,6 +319,6 @@ def tfidf_shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer-mode TF-IDF over a corpus built from the ``documents`` table of whole texts."""
     corpus = lines_from_documents(read_table(spark, tables_dir, "documents"))
     tf = T.term_frequency(corpus, keep_empty=True)
-    return T.tfidf_score(tf.join(T.document_frequency(tf), "term"), "integer").select(
+    return T.tfidf_score(tf.join(splittable(T.document_frequency(tf)), "term"), "integer").select(
         "doc_id", "term", "tf", "df", "score"
     )

@@ -17,6 +17,7 @@ from textmill.operators.terms import tokenize_classes
 from textmill.plans.corpus import lines
 from textmill.operators.sequence_tagger import hmm_loader, tag_with_model, train_hmm
 from textmill.session import read_table, scratch_path
+from textmill.sources.corpus import corpus_lines
 
 # Share of corpus lines the sampled noun estimate tags.
 SAMPLE_RATE = 0.05
@@ -60,9 +61,14 @@ def noun_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_noun_fraction_sampled(spark: SparkSession, tables_dir: str, rate: float = SAMPLE_RATE,
-                                 seed: int | None = 7) -> DataFrame:
-    """Noun share estimated from a Bernoulli sample of the distinct corpus lines."""
-    sample = lines(spark, tables_dir).sample(withReplacement=False, fraction=rate, seed=seed)
+                                 seed: int = 7) -> DataFrame:
+    """Noun share estimated from a random sample of the distinct corpus lines.
+
+    A hash of a line's key decides whether it is sampled, so the count and the
+    share come from the same lines, and only those are de-duplicated.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "file_path", "line_offset"), F.lit(1_000_000)) < rate * 1_000_000
+    sample = corpus_lines(read_table(spark, tables_dir, "article_lines").where(drawn))
     counts = G.class_token_counts(sample)
     totals = G.noun_and_token_totals(tagger(spark, tables_dir).tag(counts))
     n_lines = sample.agg(F.count(F.lit(1))).scalar()

@@ -22,6 +22,16 @@ def parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """``df`` dealt out evenly, for the small side of a join with hot keys.
+
+    Spark splits a skewed join only where both sides are shuffled for the join
+    itself. The result of an aggregate on the same key is not, unless it is
+    dealt out anew in between.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -93,14 +93,13 @@ def parse_stored_frequencies(stored_lines: DataFrame) -> DataFrame:
     fields = stored_lines.select("src_file", "line_no", split_runs(F.col("line"), WORD_CHAR, NON_WORD_CHAR).alias("_f"))
     counted = fields.where(F.size("_f") == 2)
     raw_df = F.get(F.col("_f"), 1)
-    value = F.when(raw_df.rlike("^[0-9]{1,18}$"), raw_df.cast("bigint"))
-    checked = F.when(
-        value.isNull() | (value == 0),
-        F.raise_error(F.concat(F.lit("stored frequency is not a positive integer: "), F.coalesce(raw_df, F.lit("")))),
-    ).otherwise(value)
-    rows = counted.select(
+    value = F.when(raw_df.rlike("^[0-9]+$"), raw_df.try_cast("bigint"))
+    # A filter, unlike a column, is evaluated whichever columns are read later.
+    checked = F.when(value > 0, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("stored frequency is not a positive integer: "), F.coalesce(raw_df, F.lit("")))).cast("boolean"))
+    rows = counted.where(checked).select(
         F.get(F.col("_f"), 0).alias("term"),
-        checked.cast("bigint").alias("df"),
+        value.alias("df"),
         F.struct("line_no", "src_file").alias("_at"),
     )
     return rows.groupBy("term").agg(F.max_by("df", "_at").alias("df"))

@@ -52,6 +52,11 @@ def _s(name: str, kind=StringType()) -> StructField:
     return StructField(name, kind)
 
 
+def utc_day(column: str):
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
+
+
 class CorpusState:
     """The state tables under ``root``."""
 
@@ -113,7 +118,7 @@ class CorpusBatchUpdater:
         and vocabulary tables need no second pass over the text.
         """
         late = F.col("modified_at").isNull() | (F.col("modified_at") < F.col("arrived_at") - F.expr(LATE_AFTER))
-        keyed = new.select("doc_id", F.to_date("modified_at").alias("mday"), F.to_date("arrived_at").alias("aday"),
+        keyed = new.select("doc_id", utc_day("modified_at").alias("mday"), utc_day("arrived_at").alias("aday"),
                            late.alias("late"), "line")
         counts = checkpointed(T.word_token_counts(keyed, keep_empty=True, by=("doc_id", "mday", "aday", "late")))
         stems = checkpointed(T.stem_vocabulary(counts))
@@ -172,7 +177,7 @@ class CorpusBatchUpdater:
 
     def _vocabulary(self, new: DataFrame, termed: DataFrame, b: int) -> None:
         s = self.state
-        s.files.write(new.select("file_path", F.to_date("arrived_at").alias("day")).distinct(), b)
+        s.files.write(new.select("file_path", utc_day("arrived_at").alias("day")).distinct(), b)
         first = termed.where(F.col("term") != "").groupBy("term").agg(F.min("aday").alias("day"))
         known = s.first_days.rows(before=b).groupBy("term").agg(F.min("day").alias("known"))
         earlier = first.join(known, "term", "left").where(F.col("known").isNull() | (F.col("day") < F.col("known")))
