@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.session import checkpointed
+from textmill.session import checkpointed, splittable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")).repartition("a")
+        least = splittable(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         larger = larger.unionByName(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m")).repartition("a")
+        least = splittable(larger.groupBy("a").agg(F.min("b").alias("m")))
         smaller = larger.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = checkpointed(smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
         now = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())

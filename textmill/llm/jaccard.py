@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.components import connected_components
-from textmill.session import checkpointed, scratch_path
+from textmill.session import checkpointed, scratch_path, splittable
 
 BITS, SHINGLES_PER_SIGNATURE = 1024, 1500
 LOAD_BITS = 22
@@ -219,7 +219,7 @@ def pairs_apart(tiles: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
 
     sizes = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
     apart = sizes.where("low <> high and members > 2").select("tile", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    rows = tiles.join(apart.repartition("tile"), "tile").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    rows = tiles.join(splittable(apart), "tile").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, F.col("block")).alias("left"), F.greatest(k, F.col("block")).alias("right")))
     rows = rows.withColumn("meet", F.explode(meets)).select("tile", "meet.*", "id", "component", "block").join(signs, "id")
     return rows.groupBy("tile", "left", "right").applyInPandas(compare, "a bigint, b bigint").distinct()
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("centre"), F.bit_xor(F.xxhash64("id")).alias("h1"),
                                         F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("h2")).where("members > 1")
     kept = shared.groupBy("members", "centre", "h1", "h2").agg(F.min("key").alias("key")).select("key", "centre")
-    tiles = checkpointed(entries.join(kept.repartition("key"), "key").select(F.col("key").alias("tile"), "centre", "id"))
+    tiles = checkpointed(entries.join(splittable(kept), "key").select(F.col("key").alias("tile"), "centre", "id"))
 
     signs = distinct.select("id", "n", "bits")
     centres = signs.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
@@ -257,8 +257,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     components = connected_components(links).withColumnRenamed("node", "first_id")
 
     classes = distinct.select("digest", F.col("id").alias("first_id")).join(components, "first_id", "left")
-    classes = classes.select("digest", F.coalesce("component", "first_id").alias("component")).repartition("digest")
-    return signed.select("id", "n", "digest").join(classes, "digest", "left").select(
+    classes = classes.select("digest", F.coalesce("component", "first_id").alias("component"))
+    return signed.select("id", "n", "digest").join(splittable(classes), "digest", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 

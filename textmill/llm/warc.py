@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.session import splittable
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 END = "\r\n"
@@ -79,7 +81,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     keyed.join(stored, owners, "left_semi").dropDuplicates(["page_id", "sha256"]).select("sha256", "payload").write.parquet(f"{path}/payloads")
 
     slim = keyed.select("page_id", "url", "sha256", F.octet_length("payload").alias("n_bytes"), sha1_base32(F.col("payload")).alias("digest"))
-    spread = firsts.repartition("sha256")  # lets Spark split a payload with very many pages
+    spread = splittable(firsts)
     records = slim.join(spread, "sha256").withColumn("is_response", F.col("page_id").eqNullSafe(F.col("first_id")))
     records.select("page_id", record_header(date).alias("header"), "sha256", F.when(~F.col("is_response"), F.col("first_id")).alias("refers_to")).write.parquet(f"{path}/records")
 
