@@ -207,6 +207,18 @@ def test_search_corpus_documents_and_ranking(spark, folder, lines, tf):
     assert [(r["rank"], r["doc_id"], norm(r["score"]), r["n_matched"]) for r in got] == want_rank
 
 
+def test_keyword_in_context(spark, folder, lines):
+    want = []
+    for r in lines:
+        tokens = brute.word_tokens(r["line"])
+        for i, token in enumerate(tokens):
+            if stem(token) in ("infantri", "reinforc", "brigad", "fire"):
+                left, right = [t for t in tokens[:i] if t][-5:], tokens[i + 1 : i + 6]
+                want.append((r["doc_id"], r["file_path"], r["line_offset"], i, stem(token), token, " ".join(left), " ".join(right)))
+    assert want
+    assert sorted(map(tuple, corpus.keyword_in_context(spark, folder).collect())) == sorted(want)
+
+
 def test_tag_counts(spark, folder, lines, tagger):
     counts = Counter()
     per_doc = defaultdict(Counter)

@@ -6,11 +6,13 @@ needs from that folder and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textmill.functions.porter import stem_column
 from textmill.functions.tokenize import class_tokens, is_blank, word_tokens
 from textmill.operators import terms as T
+from textmill.operators.search import ONLY_TERM, QUERY_TERMS
 from textmill.session import checkpointed, read_table, scratch_path, splittable
 from textmill.sources.corpus import corpus_lines, is_hidden, lines_from_documents
 from textmill.sources.exports import parse_stored_frequencies, read_stored_frequencies
@@ -79,20 +81,21 @@ def stored_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_stored_frequencies(read_table(spark, tables_dir, "stored_frequencies"))
 
 
-def tfidf_stored_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tfidf_stored_frequencies(spark: SparkSession, tables_dir: str, tf: DataFrame | None = None) -> DataFrame:
     """Integer-mode scores of corpus terms against the stored frequency file.
 
     Pairs whose term has no stored frequency are left out here; they are
-    listed by :func:`terms_missing_frequencies`.
+    listed by :func:`terms_missing_frequencies`. ``tf`` is the corpus's
+    term-frequency table, where the caller has it.
     """
-    tf = T.term_frequency(lines(spark, tables_dir), keep_empty=True)
+    tf = tf or T.term_frequency(lines(spark, tables_dir), keep_empty=True)
     scored = T.tfidf_score(T.attach_document_frequency(tf, stored_frequencies(spark, tables_dir), "drop"), "integer")
     return scored.select("doc_id", "term", "score")
 
 
-def terms_missing_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def terms_missing_frequencies(spark: SparkSession, tables_dir: str, tf: DataFrame | None = None) -> DataFrame:
     """Corpus terms absent from the stored frequency file: ``term, n_docs, occurrences``."""
-    tf = T.term_frequency(lines(spark, tables_dir), keep_empty=True)
+    tf = tf or T.term_frequency(lines(spark, tables_dir), keep_empty=True)
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("tf").alias("occurrences"))
     return stats.join(stored_frequencies(spark, tables_dir), "term", "left_anti")
 
@@ -225,8 +228,6 @@ def stem_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three keyword queries over each document's own stemmed terms."""
-    from textmill.operators.search import ONLY_TERM, QUERY_TERMS
-
     corpus = presence_lines(spark, tables_dir)
     tf = T.term_frequency(corpus, keep_empty=True)
     hits = tf.where(F.col("term").isin(*QUERY_TERMS)).groupBy("doc_id").agg(F.collect_set("term").alias("hits"))
@@ -240,6 +241,31 @@ def search_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def keyword_in_context(spark: SparkSession, tables_dir: str, terms: tuple[str, ...] = QUERY_TERMS, width: int = 5) -> DataFrame:
+    """Every occurrence of a form of ``terms``, with up to ``width`` words of its line on either side.
+
+    A stem differs from its word in at most its last two letters, so only
+    tokens that open like a term are given a context and stemmed. That happens
+    where the line is read; no occurrence is shuffled.
+    """
+    opening = "|".join(sorted({f"\\Q{term[:-2]}\\E" for term in terms}))
+    tokens = lines(spark, tables_dir).select(*T.LINE_KEY, word_tokens(F.col("line"), keep_empty=True).alias("_tokens"))
+
+    def words(start: Column, length: Column) -> Column:
+        return F.array_join(F.array_remove(F.slice("_tokens", start, length), ""), " ")
+
+    placed = F.transform("_tokens", lambda token, i: F.struct(i.alias("pos"), token.alias("token")))
+    likely = F.filter(placed, lambda at: at["token"].rlike(f"^({opening})"))
+    shown = F.transform(likely, lambda at: F.struct(
+        at["pos"].alias("pos"), at["token"].alias("token"),
+        words(F.greatest(at["pos"] - width, F.lit(0)) + 1, F.least(at["pos"], F.lit(width))).alias("left_context"),
+        words(at["pos"] + 2, F.lit(width)).alias("right_context")))
+    stemmed = stem_column(tokens.select(*T.LINE_KEY, F.inline(shown)), "token", "_stem")
+    # The explode keeps the filter from copying the stemmer's steps into itself.
+    hits = stemmed.withColumn("term", F.explode(F.array("_stem"))).where(F.col("term").isin(*terms))
+    return hits.select(*T.LINE_KEY, "pos", "term", "token", "left_context", "right_context")
+
+
 def ranked_document_search(spark: SparkSession, tables_dir: str, query: str = RANKED_QUERY,
                            top: int = RANKED_TOP) -> DataFrame:
     """Best documents for a free-text query by summed real-idf TF-IDF of its stems.

@@ -1,14 +1,10 @@
-"""Exact text output of the jobs, and the jobs that write it.
+"""Exact text output of the jobs, line by line.
 
 The ``*_export_text`` functions return the lines a job writes as
 ``seq, line``, where ``seq`` is the 1-based position in the output order.
 The position comes from a range-partitioned sort: each task numbers its own
 rows and adds the row count of the tasks before it, which is a table of one
 row per partition, so no step ever holds all rows in one task.
-
-The ``write_*`` functions are the batch jobs themselves. Each writes
-headerless, unquoted, tab-separated text and fails when an output folder
-already exists.
 """
 
 from __future__ import annotations
@@ -16,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textmill.operators import search as S
 from textmill.plans import corpus as C
 from textmill.plans import revisions as R
 from textmill.plans import tagging as G
-from textmill.session import checkpointed, read_table
-from textmill.sources.exports import parse_keyword_lines, parse_uri_lines
-from textmill.sources.sinks import tab_line, write_lines
+from textmill.session import checkpointed
+from textmill.sources.sinks import tab_line
 
 
 def with_sequence(df: DataFrame, order_by: list[Column], seq_col: str = "seq") -> DataFrame:
@@ -74,86 +68,3 @@ def search_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = R.search_any_term(spark, tables_dir)
     line = tab_line(F.col("url"), F.when(F.col("matched"), F.lit("true")).otherwise(F.lit("false")))
     return with_sequence(rows.select("doc_id", line.alias("line")), [F.col("doc_id")]).select("seq", "line")
-
-
-# Batch jobs that write their results as text folders.
-
-
-def write_noun_and_total_separately(spark: SparkSession, tables_dir: str, nouns_out: str, total_out: str) -> None:
-    """Noun count to one folder and token total to another; either failing fails the job."""
-    rows = G.noun_and_total_separately(spark, tables_dir)
-    line = tab_line(F.col("label"), F.col("n"))
-    write_lines(rows.where(F.col("label") == "Noun").select(line.alias("line")), nouns_out)
-    write_lines(rows.where(F.col("label") == "Total").select(line.alias("line")), total_out)
-
-
-def write_noun_and_total(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """Both counts to one folder, ordered by label."""
-    rows = G.noun_and_total(spark, tables_dir)
-    write_lines(rows.select("label", tab_line(F.col("label"), F.col("n")).alias("line")), out, [F.col("label")])
-
-
-def write_noun_fraction(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """``Noun Percentage<TAB>fraction`` to one folder."""
-    rows = G.noun_fraction(spark, tables_dir)
-    write_lines(rows.select(tab_line(F.col("label"), F.col("fraction")).alias("line")), out)
-
-
-def write_corpus_document_frequency(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """The document-frequency file, ``term<TAB>df`` in term byte order."""
-    rows = C.corpus_document_frequency(spark, tables_dir)
-    write_lines(rows.select("term", tab_line(F.col("term"), F.col("df")).alias("line")), out, [F.col("term")])
-
-
-def write_tfidf_stored_frequencies(spark: SparkSession, tables_dir: str, out: str,
-                                   missing_out: str | None = None) -> None:
-    """Scores against the stored file; corpus terms it lacks go to ``missing_out``."""
-    rows = C.tfidf_stored_frequencies(spark, tables_dir)
-    line = tab_line(F.col("doc_id"), F.col("term"), F.col("score"))
-    write_lines(rows.select("term", "doc_id", line.alias("line")), out, [F.col("term"), F.col("doc_id")])
-    if missing_out is not None:
-        missing = C.terms_missing_frequencies(spark, tables_dir)
-        write_lines(missing.select("term", tab_line(F.col("term"), F.col("n_docs"), F.col("occurrences")).alias("line")),
-                    missing_out, [F.col("term")])
-
-
-def write_corpus_tfidf(spark: SparkSession, tables_dir: str, frequencies_out: str, scores_out: str) -> None:
-    """Frequency file written, reloaded and used to score every document's terms."""
-    rows = C.corpus_tfidf(spark, tables_dir, out_dir=frequencies_out)
-    line = tab_line(F.col("doc_id"), F.col("term"), F.col("score"))
-    write_lines(rows.select("term", "doc_id", line.alias("line")), scores_out, [F.col("term"), F.col("doc_id")])
-
-
-def write_search(spark: SparkSession, tables_dir: str, query_number: int, out: str,
-                 rejects_out: str | None = None) -> None:
-    """The keyword search job: ``url<TAB>true|false`` by id as text (or every record).
-
-    Malformed export lines go to ``rejects_out`` with their file and line number.
-    """
-    kw = parse_keyword_lines(read_table(spark, tables_dir, "keyword_lines"))
-    uri = parse_uri_lines(read_table(spark, tables_dir, "uri_lines"))
-    result = S.run_search(query_number, kw.rows, uri.rows)
-    if query_number in (1, 2, 3):
-        flag = F.when(F.col("matched"), F.lit("true")).otherwise(F.lit("false"))
-        write_lines(result.select("doc_id", tab_line(F.col("url"), flag).alias("line")), out, [F.col("doc_id")])
-    else:
-        write_lines(result.select(tab_line(F.col("doc_id"), F.col("value")).alias("line")), out)
-    if rejects_out is not None:
-        rejects = kw.rejects.select(F.lit("keywords").alias("kind"), "*").unionByName(
-            uri.rejects.select(F.lit("uris").alias("kind"), "*")
-        )
-        rejects.write.mode("errorifexists").parquet(rejects_out)
-
-
-def write_table(df: DataFrame, out: str) -> None:
-    """A result table as Parquet; fails when ``out`` exists."""
-    df.write.mode("errorifexists").parquet(out)
-
-
-def write_lexicon_tables(spark: SparkSession, tables_dir: str, lexicon_out: str, suffixes_out: str) -> None:
-    """Learned lexicon and suffix rules in the ``tag_lexicon`` / ``tag_suffixes`` layouts."""
-    learned = G.learn_tag_lexicon(spark, tables_dir)
-    write_table(learned.where(F.col("kind") == "token").select(F.col("key").alias("token"), "tag", "freq"), lexicon_out)
-    write_table(learned.where(F.col("kind") == "suffix").select(F.col("key").alias("suffix"), "tag", "freq"),
-                suffixes_out)
-
