@@ -68,21 +68,19 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
                   url_col: str = "url", payload_col: str = "html") -> None:
     """Write ``pages`` as a new archive at ``path``, which must not exist.
 
-    Only ids and digests are compared between pages. A payload moves once, by
-    its page id, so a payload that many pages share does not gather in one task.
+    Each task sends a payload on at most once, however many pages share it, and
+    payloads are shuffled only once. The choice of the response needs ids and
+    digests alone.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit("").cast("binary"))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     keyed = rows.withColumn("sha256", F.sha2("payload", 256))
+    keyed.select("sha256", "payload").dropDuplicates(["sha256"]).write.parquet(f"{path}/payloads")
+
     rank = F.struct(F.col("page_id").isNull().alias("missing"), F.col("page_id").alias("id"))
     firsts = keyed.groupBy("sha256").agg(F.min(rank)["id"].alias("first_id"))
-    stored = firsts.select(F.col("sha256").alias("_sha256"), "first_id")
-    owners = (F.col("page_id").eqNullSafe(F.col("first_id"))) & (F.col("sha256") == F.col("_sha256"))
-    keyed.join(stored, owners, "left_semi").dropDuplicates(["page_id", "sha256"]).select("sha256", "payload").write.parquet(f"{path}/payloads")
-
     slim = keyed.select("page_id", "url", "sha256", F.octet_length("payload").alias("n_bytes"), sha1_base32(F.col("payload")).alias("digest"))
-    spread = splittable(firsts)
-    records = slim.join(spread, "sha256").withColumn("is_response", F.col("page_id").eqNullSafe(F.col("first_id")))
+    records = slim.join(splittable(firsts), "sha256").withColumn("is_response", F.col("page_id").eqNullSafe(F.col("first_id")))
     records.select("page_id", record_header(date).alias("header"), "sha256", F.when(~F.col("is_response"), F.col("first_id")).alias("refers_to")).write.parquet(f"{path}/records")
 
 
