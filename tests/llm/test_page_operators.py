@@ -37,6 +37,17 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text("") == ""
 
 
+def test_main_text_survives_class_names_on_wrappers():
+    story = [f"Paragraph {i} tells at some length what happened on the day, who was there to see it, and what they said of it later." for i in range(4)]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    comments = '<div class="comments"><article class="comment"><p>' + "I have read it twice and liked it a great deal. " * 6 + "</p></article></div>"
+    links = '<nav><a href="/">Home</a></nav>'
+    for inner in (f"<article>{body}</article>{comments}", f'<div class="content">{body}</div>{comments}', body, f'<div>{body}</div><div class="ad">Buy now.</div>'):
+        for wrapper in ('div class="container has-sidebar"', 'div id="search-page"', "form"):
+            page = f"<body>{links}<{wrapper}>{inner}</{wrapper.split()[0]}><footer>About us</footer></body>"
+            assert main_text.main_text(page) == "\n".join(story), page
+
+
 def test_minimum_cut_is_cheapest():
     prefer = [2.0, -0.5, 0.4, -1.0, 0.9, -0.2]
     joined = {(0, 1): 1.0, (1, 2): 0.7, (2, 3): 0.6, (3, 4): 0.8, (4, 5): 0.5, (1, 4): 0.4}

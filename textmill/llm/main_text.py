@@ -5,6 +5,8 @@ their class names, its length, its links) gives the cost of calling it content
 or boilerplate; these costs are its capacities to the two terminals of a flow
 network. Blocks that are neighbours or lie close in the document tree are joined
 by edges that it costs to separate. The minimum cut is the cheapest labelling.
+A class name like ``sidebar`` may stand on the sidebar or on a wrapper of the
+whole page, so it counts the less, the less other text the page has.
 
 Defined results: NULL or empty HTML has the text ''; repeated rows each get the
 same text; an empty table gives an empty table; other columns pass through.
@@ -30,7 +32,7 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 CONTENT_TAGS = frozenset("article main".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 BOILERPLATE_NAMES = frozenset(
@@ -45,6 +47,7 @@ class Block:
     text: str
     path: tuple[int, ...]  # ids of the elements around it, from the root
     region: int  # -1 in boilerplate, 1 in an article, 0 unknown
+    marks: tuple[int, ...]  # ids of forms and of elements named like boilerplate around it
     heading: bool
     linked: float  # share of characters in links
 
@@ -52,7 +55,7 @@ class Block:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order. Open paragraphs end where a block element begins."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # name, id, region
+    stack: list[tuple[str, int, int, tuple[int, ...]]] = [("", 0, 0, ())]  # name, id, region, marks
     parts: list[str] = []
     linked, links, ids, at = 0, 0, 0, 0
 
@@ -61,7 +64,7 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             size = sum(map(len, parts))
-            blocks.append(Block(text, tuple(i for _, i, _ in stack), stack[-1][2], any(n in HEADINGS for n, *_ in stack[-2:]), linked / size))
+            blocks.append(Block(text, tuple(i for _, i, *_ in stack), *stack[-1][2:], any(n in HEADINGS for n, *_ in stack[-2:]), linked / size))
         parts.clear()
         linked = 0
 
@@ -89,31 +92,57 @@ def page_blocks(page: str) -> list[Block]:
             if stack[-1][0] == "p" or stack[-1][0] == name == "li":
                 stack.pop()
             ids += 1
-            stack.append((name, ids, region_of(name, token[4], stack)))
+            stack.append((name, ids, *place_of(name, token[4], ids, *stack[-1][2:])))
     if at < len(page):
         parts.append(page[at:])
     end_block()
     return blocks
 
 
-def region_of(name: str, attributes: str, stack: list[tuple[str, int, int]]) -> int:
-    """What an element says of its content; boilerplate stays so all the way down."""
-    outer = stack[-1][2]
-    if outer < 0 or name in ("html", "body"):
-        return outer
-    words = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())} if attributes else set()
-    bad = name in BOILERPLATE_TAGS or name == "header" and outer == 0 or bool(words & BOILERPLATE_NAMES)
-    good = name in CONTENT_TAGS or bool(words & CONTENT_NAMES)
-    if bad and (name in BOILERPLATE_TAGS or not words & CONTENT_NAMES):
-        return -1
-    return 1 if good else outer
-
+def place_of(name: str, attributes: str, element: int, region: int, marks: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
+    """Region and marks inside an element, from those around it.
 
-def preference(block: Block) -> float:
-    """Cost of calling a block boilerplate less that of calling it content."""
-    n_words = len(block.text.split())
-    own = min(n_words, 40) / 20 - 0.4 - 3 * block.linked + 0.3 * block.text.endswith((".", "!", "?", "。"))
-    return (0.0 if block.heading else own) + (6.0 * block.region if block.region < 0 else 4.0 * block.region)
+    An article or main element starts afresh, unless it is named like
+    boilerplate itself, as comments often are, or is an article in an aside.
+    """
+    if name in ("html", "body"):
+        return region, marks
+    words = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())} if attributes else set()
+    good = bool(words & CONTENT_NAMES)
+    bad = not good and bool(words & BOILERPLATE_NAMES)
+    if name in CONTENT_TAGS and not bad and (region >= 0 or name == "main"):
+        return 1, ()
+    if region < 0 or name in BOILERPLATE_TAGS or name == "header" and region == 0 and not good:
+        return -1, marks
+    return 1 if good or name in CONTENT_TAGS else region, (*marks, element) if bad or name == "form" else marks
+
+
+def mark_weights(blocks: list[Block]) -> dict[int, float]:
+    """How far each mark is to be believed: fully beside an article or much other text, not at all around the whole page."""
+    inside: dict[int, float] = {}
+    total = 0.0
+    for block in blocks:
+        if block.region >= 0:
+            prose = len(block.text) * (1 - block.linked)
+            total += prose
+            for mark in block.marks:
+                inside[mark] = inside.get(mark, 0.0) + prose
+    holding = [set(b.path) for b in blocks if b.region > 0 and not b.marks] if inside else []
+    return {mark: 1.0 if any(mark not in path for path in holding) else min(1.0, 4 * (total - held) / max(held, 1.0)) for mark, held in inside.items()}
+
+
+def preferences(blocks: list[Block]) -> list[float]:
+    """For each block, the cost of calling it boilerplate less that of calling it content."""
+    weights = mark_weights(blocks)
+
+    def preference(block: Block) -> float:
+        n_words = len(block.text.split())
+        own = min(n_words, 40) / 20 - 0.4 - 3 * block.linked + 0.3 * block.text.endswith((".", "!", "?", "。"))
+        marked = max((weights[mark] for mark in block.marks), default=0.0) if block.region >= 0 else 0.0
+        place = -6.0 if block.region < 0 else 4.0 * block.region * (1 - marked) - 3.5 * marked
+        return (0.0 if block.heading else own) + place
+
+    return [preference(block) for block in blocks]
 
 
 def neighbours(blocks: list[Block]) -> list[dict[int, float]]:
@@ -191,7 +220,7 @@ def minimum_cut(prefer: list[float], edges: list[dict[int, float]]) -> list[bool
 def main_text(page: str) -> str:
     """The content blocks of a page, one a line."""
     blocks = page_blocks(page)
-    kept = minimum_cut([preference(b) for b in blocks], neighbours(blocks))
+    kept = minimum_cut(preferences(blocks), neighbours(blocks))
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
