@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """The tokens of each piece of each document, and where it lies in the training sequences."""
     return pack_documents(docs)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.running import running_totals
+from textmill.session import scratch_path
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -148,6 +149,12 @@ def pack_pieces(pieces: DataFrame, window: int = 1024) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int = 1024) -> DataFrame:
-    """Where each piece of each document lies, with a checksum of its ids in place of them."""
-    pieces = tokenize_pieces(docs, tokenizer, window)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), window)
+    """The pieces of all documents with their token ids, and where each lies in the training sequences.
+
+    The tokens are stored once; only lengths and keys are sorted to find the places.
+    """
+    path = scratch_path(docs.sparkSession, "pieces")
+    tokenize_pieces(docs, tokenizer, window).withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    pieces = docs.sparkSession.read.parquet(path)
+    places = pack_pieces(pieces.select("_piece", "doc_id", "start", "length"), window).select("_piece", "sequence_id", "offset")
+    return pieces.join(places, "_piece").drop("_piece")

@@ -40,8 +40,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces in training sequences of 1,024 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    """Every document's pieces in training sequences of 1,024 tokens, with a checksum of their ids."""
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
