@@ -4,9 +4,9 @@ Three patterns find credentials that announce themselves. What they find also
 serves as labelled examples for grammar inference: the examples are stored in a
 prefix tree, and states whose continuations are statistically alike are merged
 (the ALERGIA algorithm), which gives a probabilistic automaton of what
-credentials look like. A second automaton learns ordinary long tokens. Every
-other long token of every text is then scored by both, and one that reads much
-more like a credential is reported as ``format``.
+credentials look like. A second automaton learns ordinary tokens. Every other
+token of every text that is as long as a credential can be is then scored by
+both, and one that reads much more like a credential is reported as ``format``.
 
 Defined results: a NULL or empty text has no spans; repeated rows each get the
 same spans; an empty table gives an empty table; with no labelled credential in
@@ -21,7 +21,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "format")
@@ -31,10 +31,11 @@ PATTERNS = {
     "hex": re.compile(r"[0-9a-f]{32,}"),
 }
 KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
-LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Other tokens of at least the length from which an announced credential counts.
+LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 #: Characters that formats tell apart; any other stands for itself.
-CLASSES = {c: k for k, chars in {"0": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "F": "ABCDEF",
-                                 "Z": "GHIJKLMNOPQRSTUVWXYZ"}.items() for c in chars}
+CLASSES = str.maketrans({c: k for k, chars in {"0": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "F": "ABCDEF",
+                                 "Z": "GHIJKLMNOPQRSTUVWXYZ"}.items() for c in chars})
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -131,8 +132,8 @@ class Automaton:
         return total / max(1, len(token))
 
 
-def symbols(token: str) -> Iterator[str]:
-    return (CLASSES.get(c, c) for c in token)
+def symbols(token: str) -> str:
+    return token.translate(CLASSES)
 
 
 class FormatModel:
@@ -141,22 +142,29 @@ class FormatModel:
     def __init__(self, credentials: list[str], ordinary: list[str]):
         held_out = credentials[::4]
         self.credentials = Automaton(c for i, c in enumerate(credentials) if i % 4 or len(credentials) < 4)
-        self.ordinary = Automaton(ordinary)
         typical = sorted(self.credentials.likelihood(c) for c in held_out)
         self.least = typical[len(typical) // 20] if typical else math.inf
+        # Credentials that nothing announces are among the other tokens and must not pass for ordinary.
+        # A plain number is likely under any format with digits, so that says nothing about it.
+        self.ordinary = Automaton(t for t in ordinary if t.isdigit() or self.credentials.likelihood(t) < self.least)
+        self.judged: dict[str, bool] = {}  # by symbols, which most words share with others
 
     def accepts(self, token: str) -> bool:
-        if not (any(c.isdigit() for c in token) and any(c.isalpha() for c in token)):
-            return False
-        score = self.credentials.likelihood(token)
-        return score >= self.least and score > self.ordinary.likelihood(token) + 0.2
+        shape = symbols(token)
+        if shape not in self.judged:
+            if len(self.judged) >= 100_000:
+                self.judged.clear()
+            score = self.credentials.likelihood(token)
+            self.judged[shape] = score >= self.least and score > self.ordinary.likelihood(token) + 0.2
+        return self.judged[shape]
 
 
 def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 1000) -> FormatModel | None:
-    """Fit a model on the credentials that patterns find and on other long tokens.
+    """Fit a model on the credentials that patterns find and on other tokens.
 
     Every text is searched; of the distinct tokens found, those with the
-    ``examples`` smallest hashes of either kind are used. None without credentials.
+    ``examples`` smallest hashes are used of credentials, of other tokens under
+    16 characters and of longer ones, which are rare. None without credentials.
     """
     @F.pandas_udf("array<struct<label: boolean, token: string>>")
     def labelled(texts: pd.Series) -> pd.Series:
@@ -168,10 +176,10 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 1000)
         return texts.map(tokens)
 
     tokens = docs.select(F.explode(labelled(F.col(text_col))).alias("t")).select("t.*").distinct()
+    kind = Window.partitionBy("label", ~F.col("label") & (F.length("token") < 16)).orderBy(F.xxhash64("token"), "token")
     by_label: dict[bool, list[str]] = defaultdict(list)
-    for label in (True, False):
-        for row in tokens.where(F.col("label") == label).orderBy(F.xxhash64("token"), "token").limit(examples).collect():
-            by_label[label].append(row["token"])
+    for row in sorted(tokens.withColumn("n", F.row_number().over(kind)).where(F.col("n") <= examples).collect(), key=lambda row: (row["n"], row["token"])):
+        by_label[row["label"]].append(row["token"])
     return FormatModel(by_label[True], by_label[False]) if by_label[True] else None
 
 
