@@ -27,9 +27,11 @@ from textmill.session import checkpointed
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8
 MIN_WORDS = 20
+#: Words over which vocabulary is measured, since a longer text repeats more of its words.
+VOCABULARY_WINDOW = 1000
 MAX_REPEAT_PERCENT = 30
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "n_lines", "n_capitals", "n_marks", "n_distinct_words"]
+            "n_lines", "n_capitals", "n_marks", "n_distinct_words", "n_vocabulary_words"]
 RULES = ["symbols", "capitals", "marks", "word_length", "vocabulary", "repeated_lines", "repeated_words"]
 
 
@@ -64,6 +66,13 @@ def repeated_window_words(words: Column, n_words: Column) -> Column:
     return F.when(n_words <= WINDOW, 0).otherwise(count).cast("bigint")
 
 
+def distinct_window_words(words: Column, n_words: Column) -> Column:
+    """Distinct words of each window of ``VOCABULARY_WINDOW`` words, added up; the last window ends with the text."""
+    starts = F.sequence(F.lit(0), F.greatest(n_words - 1, F.lit(0)), F.lit(VOCABULARY_WINDOW))
+    begin = F.greatest(n_words - VOCABULARY_WINDOW, F.lit(0))
+    return F.aggregate(starts, F.lit(0), lambda total, at: total + F.size(F.array_distinct(F.slice(words, F.least(at, begin) + 1, VOCABULARY_WINDOW))))
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -95,7 +104,8 @@ def text_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_capitals": F.col("_capitals"),
         "n_marks": F.col("_marks"),
-        "n_distinct_words": F.size(F.array_distinct("_words")),
+        "n_distinct_words": distinct_window_words(F.col("_words"), n_words),
+        "n_vocabulary_words": F.ceil(n_words / VOCABULARY_WINDOW) * F.least(n_words, F.lit(VOCABULARY_WINDOW)),
     }
     return split.select(*kept, *[counts[name].cast("bigint").alias(name) for name in FEATURES])
 
@@ -122,8 +132,8 @@ def rule_votes() -> dict[str, Column]:
         "capitals": low(F.col("n_capitals"), chars, 0.12, 0.30),
         "marks": low(F.col("n_marks"), chars, 0.12, 0.20),
         "word_length": F.when((per_word < 2) | (per_word > 9), 0).when(per_word.between(3.5, 6.5), 1),
-        "vocabulary": F.when(words < MIN_WORDS, None).when(F.col("n_distinct_words") < 0.40 * words, F.when(words < 3000, 0))
-                       .when(F.col("n_distinct_words") >= 0.50 * words, 1),
+        "vocabulary": F.when(words < MIN_WORDS, None).when(F.col("n_distinct_words") < 0.40 * F.col("n_vocabulary_words"), 0)
+                       .when(F.col("n_distinct_words") >= 0.50 * F.col("n_vocabulary_words"), 1),
         "repeated_lines": low(F.col("n_dup_lines"), F.col("n_lines"), 0.10, 0.40),
         "repeated_words": low(F.col("n_repeat_words"), words, 0.10, 0.25),
     }
