@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import jaccard, licences, main_text, mixing, packing, quality, secrets, sharding, warc
+from textmill.llm import jaccard, licences, main_text, mixing, packing, passages, quality, secrets, sharding, warc
 from textmill.session import read_table, scratch_path
 
 
@@ -58,3 +58,12 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document."""
     return secrets.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    docs = passages.drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                       F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
