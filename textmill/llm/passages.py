@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.jaccard import mixed, powers
+from textmill.llm.jaccard import powers
 from textmill.session import checkpointed
 
 GRAM = 20
@@ -52,7 +52,8 @@ def filed_windows(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     up, down = powers(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * up[:-1], out=sums[1:])
-    least = mixed((sums[GRAM:] - sums[:n]) * down[:n])
+    grams = (sums[GRAM:] - sums[:n]) * down[:n]
+    least = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
     width, target = 1, length - GRAM + 1
     while width < target:
         step = min(width, target - width)
@@ -172,10 +173,11 @@ def cut_shards(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
 
 def merged_transforms(lasts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of all transforms in merged order, the repeated interval each is in, and the row of the suffix one letter longer.
+    """Rows in merged order, the repeated interval each is in, and for every row that of the suffix one letter longer.
 
     ``lasts`` holds the transforms. Intervals are those of equal first
-    ``length`` letters; a suffix that meets an ``END`` before is in one of its own.
+    ``length`` letters without an ``END``. A row that is alone in its interval is
+    dropped on the way: longer suffixes than this one are alone as well.
     """
     last = np.concatenate(lasts)
     longer, base = np.empty(len(last), np.int32), 0
@@ -183,14 +185,16 @@ def merged_transforms(lasts: list[np.ndarray], length: int) -> tuple[np.ndarray,
         longer[base + np.argsort(one, kind="stable")] = np.arange(base, base + len(one), dtype=np.int32)
         base += len(one)
     merged, interval = np.arange(len(last), dtype=np.int32), np.zeros(len(last), np.int32)
-    for _ in range(length):
+    for depth in range(1, length + 1):
         letter = last[merged]
         order = np.argsort(letter, kind="stable")
-        letter, interval = letter[order], interval[order]
-        apart = (letter[1:] != letter[:-1]) | (interval[1:] != interval[:-1]) | (letter[1:] == END)
-        np.cumsum(apart, out=interval[1:])
-        interval[0] = 0
-        merged = longer[merged[order]]
+        letter, interval, merged = letter[order], interval[order], longer[merged[order]]
+        apart = np.ones(len(merged) + 1, bool)
+        apart[1:-1] = (letter[1:] != letter[:-1]) | (interval[1:] != interval[:-1]) | (letter[1:] == END)
+        interval = np.cumsum(apart[:-1], dtype=np.int32)
+        if depth % 4 == 0 or depth == length:
+            several = ~(apart[:-1] & apart[1:])
+            merged, interval = merged[several], interval[several]
     return merged, interval, longer
 
 
@@ -208,9 +212,10 @@ def repeated_spans(lasts: list[np.ndarray], entries: list[np.ndarray], doc: np.n
         at, owner, step = longer[at[inside]], owner[inside], step + 1
         string[at], back[at] = owner, step
     string, back = string[merged], back[merged]
-    docs = np.append(doc, 0)[string]  # an END is alone in its interval
-    starts = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-    gone = docs > np.minimum.reduceat(docs, starts)[interval]
+    docs = doc[string]
+    starts = np.flatnonzero(np.append(True, interval[1:] != interval[:-1])[: len(interval)])
+    least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs)))) if len(docs) else docs
+    gone = docs > least
     string, start = string[gone], end[string[gone]] - back[gone]
     order = np.lexsort((start, string))
     string, start = string[order], start[order]
