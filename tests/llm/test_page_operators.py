@@ -48,6 +48,13 @@ def test_main_text_survives_class_names_on_wrappers():
             assert main_text.main_text(page) == "\n".join(story), page
 
 
+def test_deep_and_unclosed_elements_take_seconds():
+    cells = "<table>" + "<tr><td>A cell with some words in it." * 20_000
+    assert main_text.main_text(cells).count("\n") == 19_999
+    nested = '<div class="ad">text' * 20_000 + "</section>" * 20_000
+    assert len(main_text.read_page(nested).blocks) == 20_000
+
+
 def test_minimum_cut_is_cheapest():
     prefer = [2.0, -0.5, 0.4, -1.0, 0.9, -0.2]
     joined = {(0, 1): 1.0, (1, 2): 0.7, (2, 3): 0.6, (3, 4): 0.8, (4, 5): 0.5, (1, 4): 0.4}

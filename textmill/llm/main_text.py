@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import pandas as pd
@@ -42,29 +42,45 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story text".split())
 
 
+#: Open elements that end where one of these begins.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+            "tbody": {"td", "th", "tr", "thead", "tbody"}, "tfoot": {"td", "th", "tr", "thead", "tbody"}}
+
+
 @dataclass
 class Block:
     text: str
-    path: tuple[int, ...]  # ids of the elements around it, from the root
+    element: int  # id of the element around it
     region: int  # -1 in boilerplate, 1 in an article, 0 unknown
-    marks: tuple[int, ...]  # ids of forms and of elements named like boilerplate around it
+    mark: int  # id of the nearest form or element named like boilerplate around it, or 0
     heading: bool
     linked: float  # share of characters in links
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The text blocks of a page, in order. Open paragraphs end where a block element begins."""
+@dataclass
+class Page:
+    """Text blocks in order, and for each element and each mark the one around it. Outer ones have smaller ids."""
+
+    blocks: list[Block]
+    parents: list[int]
+    marks: dict[int, int]
+
+
+def read_page(page: str) -> Page:
+    """Split a page into text blocks. Open paragraphs, list items and cells end where HTML says so."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int, tuple[int, ...]]] = [("", 0, 0, ())]  # name, id, region, marks
+    parents, marks = [0], {}
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # name, id, region, mark
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
-    linked, links, ids, at = 0, 0, 0, 0
+    linked, links, at = 0, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             size = sum(map(len, parts))
-            blocks.append(Block(text, tuple(i for _, i, *_ in stack), *stack[-1][2:], any(n in HEADINGS for n, *_ in stack[-2:]), linked / size))
+            blocks.append(Block(text, *stack[-1][1:], any(n in HEADINGS for n, *_ in stack[-2:]), linked / size))
         parts.clear()
         linked = 0
 
@@ -85,81 +101,106 @@ def page_blocks(page: str) -> list[Block]:
         end_block()
         links = 0
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            ended = ""
+            while open_names[name] and ended != name:
+                ended = stack.pop()[0]
+                open_names[ended] -= 1
         elif name not in VOID:
-            if stack[-1][0] == "p" or stack[-1][0] == name == "li":
-                stack.pop()
-            ids += 1
-            stack.append((name, ids, *place_of(name, token[4], ids, *stack[-1][2:])))
+            while stack[-1][0] == "p" or stack[-1][0] in ENDED_BY.get(name, ()):
+                open_names[stack.pop()[0]] -= 1
+            element, (_, parent, region, mark) = len(parents), stack[-1]
+            parents.append(parent)
+            region, marked = place_of(name, token[4], region)
+            if marked:
+                marks[element] = mark
+                mark = element
+            elif marked is None:
+                mark = 0
+            stack.append((name, element, region, mark))
+            open_names[name] += 1
     if at < len(page):
         parts.append(page[at:])
     end_block()
-    return blocks
+    return Page(blocks, parents, marks)
 
 
-def place_of(name: str, attributes: str, element: int, region: int, marks: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
-    """Region and marks inside an element, from those around it.
+def place_of(name: str, attributes: str, region: int) -> tuple[int, bool | None]:
+    """The region inside an element, from the one around it, and whether the element is a mark; None clears the marks around it.
 
     An article or main element starts afresh, unless it is named like
     boilerplate itself, as comments often are, or is an article in an aside.
     """
     if name in ("html", "body"):
-        return region, marks
+        return region, False
     words = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())} if attributes else set()
     good = bool(words & CONTENT_NAMES)
     bad = not good and bool(words & BOILERPLATE_NAMES)
     if name in CONTENT_TAGS and not bad and (region >= 0 or name == "main"):
-        return 1, ()
+        return 1, None
     if region < 0 or name in BOILERPLATE_TAGS or name == "header" and region == 0 and not good:
-        return -1, marks
-    return 1 if good or name in CONTENT_TAGS else region, (*marks, element) if bad or name == "form" else marks
+        return -1, False
+    return 1 if good or name in CONTENT_TAGS else region, bad or name == "form"
+
 
+def mark_weights(page: Page) -> dict[int, float]:
+    """How far a block in each mark, and in those around it, is to be taken for boilerplate.
 
-def mark_weights(blocks: list[Block]) -> dict[int, float]:
-    """How far each mark is to be believed: fully beside an article or much other text, not at all around the whole page."""
-    inside: dict[int, float] = {}
-    total = 0.0
-    for block in blocks:
+    A mark is fully believed beside an article or much other text, not at all
+    around the whole page.
+    """
+    inside, held = dict.fromkeys(page.marks, 0.0), [0] * len(page.parents)
+    total, articles = 0.0, 0
+    for block in page.blocks:
         if block.region >= 0:
             prose = len(block.text) * (1 - block.linked)
             total += prose
-            for mark in block.marks:
-                inside[mark] = inside.get(mark, 0.0) + prose
-    holding = [set(b.path) for b in blocks if b.region > 0 and not b.marks] if inside else []
-    return {mark: 1.0 if any(mark not in path for path in holding) else min(1.0, 4 * (total - held) / max(held, 1.0)) for mark, held in inside.items()}
-
-
-def preferences(blocks: list[Block]) -> list[float]:
+            if block.mark:
+                inside[block.mark] += prose
+            elif block.region > 0:
+                articles += 1
+                held[block.element] += 1
+    for element in range(len(held) - 1, 0, -1):
+        held[page.parents[element]] += held[element]
+    for mark in sorted(page.marks, reverse=True):
+        if page.marks[mark]:
+            inside[page.marks[mark]] += inside[mark]
+    weights = {0: 0.0}
+    for mark in sorted(page.marks):
+        own = 1.0 if held[mark] < articles else min(1.0, 4 * (total - inside[mark]) / max(inside[mark], 1.0))
+        weights[mark] = max(own, weights[page.marks[mark]])
+    return weights
+
+
+def preferences(page: Page) -> list[float]:
     """For each block, the cost of calling it boilerplate less that of calling it content."""
-    weights = mark_weights(blocks)
+    weights = mark_weights(page)
 
     def preference(block: Block) -> float:
         n_words = len(block.text.split())
         own = min(n_words, 40) / 20 - 0.4 - 3 * block.linked + 0.3 * block.text.endswith((".", "!", "?", "。"))
-        marked = max((weights[mark] for mark in block.marks), default=0.0) if block.region >= 0 else 0.0
+        marked = weights[block.mark] if block.region >= 0 else 0.0
         place = -6.0 if block.region < 0 else 4.0 * block.region * (1 - marked) - 3.5 * marked
         return (0.0 if block.heading else own) + place
 
-    return [preference(block) for block in blocks]
+    return [preference(block) for block in page.blocks]
 
 
-def neighbours(blocks: list[Block]) -> list[dict[int, float]]:
-    """Edges between blocks next to each other, stronger the more of the tree they share."""
-    edges: list[dict[int, float]] = [{} for _ in blocks]
+def neighbours(page: Page) -> list[dict[int, float]]:
+    """Edges between blocks next to each other, stronger the closer they are in the tree."""
+    edges: list[dict[int, float]] = [{} for _ in page.blocks]
 
     def join(i: int, j: int, weight: float) -> None:
         edges[i][j] = edges[i].get(j, 0.0) + weight
         edges[j][i] = edges[j].get(i, 0.0) + weight
 
     last_child: dict[int, int] = {}
-    for i, block in enumerate(blocks):
+    for i, block in enumerate(page.blocks):
         if i:
-            before = blocks[i - 1].path
-            shared = next((k for k, (a, b) in enumerate(zip(before, block.path)) if a != b), min(len(before), len(block.path)))
-            join(i - 1, i, 1.0 / (1 + len(before) + len(block.path) - 2 * shared))
-        parent = block.path[-2] if len(block.path) > 1 else 0
+            a, b, steps = page.blocks[i - 1].element, block.element, 0
+            while a != b:
+                a, b, steps = min(a, b), page.parents[max(a, b)], steps + 1
+            join(i - 1, i, 1.0 / (1 + steps))
+        parent = page.parents[block.element]
         if last_child.get(parent, i - 1) != i - 1:
             join(last_child[parent], i, 0.3)
         last_child[parent] = i
@@ -219,9 +260,9 @@ def minimum_cut(prefer: list[float], edges: list[dict[int, float]]) -> list[bool
 
 def main_text(page: str) -> str:
     """The content blocks of a page, one a line."""
-    blocks = page_blocks(page)
-    kept = minimum_cut(preferences(blocks), neighbours(blocks))
-    return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
+    parsed = read_page(page)
+    kept = minimum_cut(preferences(parsed), neighbours(parsed))
+    return "\n".join(b.text for b, keep in zip(parsed.blocks, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from textmill.session import scratch_path
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: That pattern looks back over a run of white space, and runs out of memory on a very long one.
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -65,12 +68,20 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str | None = None, window: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(vocabulary)
+
+        def encode(text: str) -> np.ndarray | list[int]:
+            if LONG_SPACE.search(text):
+                from tokenizers import Tokenizer  # slower, with equal results
+
+                return Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+            return encoder.encode_to_numpy(text, allowed_special="all")
+
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), separator).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), separator).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id.as_py(), start, len(piece), len(ids), piece.tobytes()))

@@ -36,6 +36,8 @@ LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 #: Characters that formats tell apart; any other stands for itself.
 CLASSES = str.maketrans({c: k for k, chars in {"0": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "F": "ABCDEF",
                                  "Z": "GHIJKLMNOPQRSTUVWXYZ"}.items() for c in chars})
+#: Parts in which a group of tokens is ranked before it is ranked as a whole.
+PARTS = 64
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -52,9 +54,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def other_tokens(text: str, spans: list[tuple[int, int, str, str]]) -> Iterator[re.Match]:
-    """Long tokens that no pattern match touches."""
+    """Long tokens that no pattern match touches. ``spans`` are in order of their start."""
+    coming, reach = 0, 0
     for token in LONG_TOKEN.finditer(text):
-        if not any(start < token.end() and token.start() < end for start, end, *_ in spans):
+        while coming < len(spans) and spans[coming][0] < token.end():
+            reach = max(reach, spans[coming][1])
+            coming += 1
+        if reach <= token.start():
             yield token
 
 
@@ -159,7 +165,7 @@ class FormatModel:
         return self.judged[shape]
 
 
-def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 1000) -> FormatModel | None:
+def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 1000, longest: int = 200) -> FormatModel | None:
     """Fit a model on the credentials that patterns find and on other tokens.
 
     Every text is searched; of the distinct tokens found, those with the
@@ -171,14 +177,17 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 1000)
         def tokens(text: str | None) -> list[dict]:
             spans = pattern_spans(text or "")
             found = {(True, s[3]) for s in spans} | {(False, m[0]) for m in other_tokens(text or "", spans)}
-            return [{"label": label, "token": token} for label, token in found if len(token) <= 200]
+            return [{"label": label, "token": token} for label, token in found if len(token) <= longest]
 
         return texts.map(tokens)
 
     tokens = docs.select(F.explode(labelled(F.col(text_col))).alias("t")).select("t.*").distinct()
-    kind = Window.partitionBy("label", ~F.col("label") & (F.length("token") < 16)).orderBy(F.xxhash64("token"), "token")
+    # Few can be among the first of their group, and those are among the first of any part of it.
+    group, order = ["label", ~F.col("label") & (F.length("token") < 16)], [F.xxhash64("token"), F.col("token")]
+    for parts in ([F.pmod(F.hash("token"), F.lit(PARTS))], []):
+        tokens = tokens.withColumn("n", F.row_number().over(Window.partitionBy(*group, *parts).orderBy(*order))).where(F.col("n") <= examples)
     by_label: dict[bool, list[str]] = defaultdict(list)
-    for row in sorted(tokens.withColumn("n", F.row_number().over(kind)).where(F.col("n") <= examples).collect(), key=lambda row: (row["n"], row["token"])):
+    for row in sorted(tokens.collect(), key=lambda row: (row["n"], row["token"])):
         by_label[row["label"]].append(row["token"])
     return FormatModel(by_label[True], by_label[False]) if by_label[True] else None
 
