@@ -7,6 +7,7 @@ import gzip
 import os
 
 from textmill import cli
+from textmill.operators.sequence_tagger import train_hmm
 
 
 def read_text(folder):
@@ -55,7 +56,7 @@ def test_search_jobs_over_gzip_exports(spark, scratch):
                                   "http://example.org/2\tfalse", "http://example.org/5\tfalse"]
     assert read_text(out_only) == ["http://example.org/1\tfalse", "temp\ttrue",
                                    "http://example.org/2\ttrue", "http://example.org/5\tfalse"]
-    assert len(read_text(rejects)) == 1
+    assert read_text(rejects) == ["keywords\tKEYWORDS.TSV.gz\t8\t7"]
 
 
 def test_noun_jobs_with_model_tables(spark, scratch):
@@ -77,3 +78,14 @@ def test_noun_jobs_with_model_tables(spark, scratch):
     assert read_text(total) == ["Total\t12"]
     assert read_text(both) == ["Noun\t7", "Total\t12"]
     assert read_text(frac) == [f"Noun Percentage\t{7 / 12}"]
+
+
+def test_noun_jobs_with_a_saved_tagger(spark, scratch):
+    corpus, sentences, model, both = (os.path.join(scratch, n) for n in ("corpus", "sentences", "model", "both"))
+    write_corpus(corpus)
+    # One made-up sentence: what is not a symbol is a noun.
+    spark.createDataFrame([(1, ["fire", "fires", "."], ["NOUN", "NOUN", "PUNCT"], "train")], "sent_id long, tokens array<string>, tags array<string>, split string") \
+        .write.parquet(sentences)
+    train_hmm(spark.read.parquet(sentences), model)
+    cli.noun_totals(spark, corpus, both, model=model)
+    assert read_text(both) == ["Noun\t9", "Total\t12"]

@@ -113,7 +113,10 @@ def test_tag_statistics_with_given_tags(spark):
     assert G.labelled_fraction(empty).count() == 0
 
 
-def test_tagger_rule_order(spark):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_tagger_rule_order(spark, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # A made-up lexicon and suffix table for the rule order.
     lexicon = spark.createDataFrame(
         [("run", "VERB", 5), ("run", "NOUN", 5), ("Paris", "PROPN", 3), ("Paris", "PROPN", 3), ("42", "X", 1)],
@@ -125,6 +128,7 @@ def test_tagger_rule_order(spark):
     tokens = spark.createDataFrame([(t,) for t in ["run", "Paris", "42", "17", "!!", "quickly", "ly", "singing",
                                                    "cats", "table", "Ly"]], "token string")
     got = {r["token"]: r["tag"] for r in tagger.tag(tokens).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == {"run": "NOUN", "Paris": "PROPN", "42": "X", "17": "NUM", "!!": "PUNCT", "quickly": "ADV",
                    "ly": "NOUN", "singing": "ADJ", "cats": "NOUN", "table": "NOUN", "Ly": "NOUN"}
 

@@ -1,8 +1,9 @@
 """Command-line batch jobs over raw inputs.
 
-    python -m textmill noun-totals-separately CORPUS NOUNS_OUT TOTAL_OUT --lexicon L --suffixes S
-    python -m textmill noun-totals CORPUS OUT --lexicon L --suffixes S
-    python -m textmill noun-fraction CORPUS OUT --lexicon L --suffixes S
+    python -m textmill noun-totals-separately CORPUS NOUNS_OUT TOTAL_OUT TAGGER
+    python -m textmill noun-totals CORPUS OUT TAGGER
+    python -m textmill noun-fraction CORPUS OUT TAGGER
+    python -m textmill train-tagger SENTENCES MODEL_OUT
     python -m textmill document-frequency CORPUS OUT
     python -m textmill tfidf FREQUENCY_FILE CORPUS OUT [--missing MISSING_OUT]
     python -m textmill search KEYWORDS URIS OUT --query N [--rejects REJECTS_OUT]
@@ -10,8 +11,10 @@
 CORPUS is a folder of text files (one document per file, named by its base
 name); KEYWORDS and URIS are tab-separated export files, plain or gzip; the
 frequency file is the ``term<TAB>df`` text a document-frequency run writes.
-The lexicon and suffix tables are Parquet (``token, tag, freq`` and
-``suffix, tag, freq``). Outputs are headerless tab-separated text folders;
+TAGGER is ``--model MODEL``, a folder that ``train-tagger`` wrote, or
+``--lexicon L --suffixes S``, Parquet tables ``token, tag, freq`` and
+``suffix, tag, freq``. SENTENCES is a Parquet table with ``sent_id, tokens, tags,
+split``; those with split ``train`` are used. Outputs are headerless tab-separated text folders;
 a job fails if an output folder exists.
 """
 
@@ -26,20 +29,24 @@ from textmill.functions.tokenize import class_tokens
 from textmill.operators import search as S
 from textmill.operators import tagging as G
 from textmill.operators import terms as T
+from textmill.operators.sequence_tagger import saved_tagger, tag_with_model, train_hmm
 from textmill.sources.corpus import read_corpus_folder
-from textmill.sources.exports import parse_keyword_lines, parse_uri_lines, read_export_files, read_stored_frequencies
+from textmill.sources.exports import parse_keyword_lines, parse_uri_lines, read_export_files, read_stored_frequencies, with_line_numbers
 from textmill.sources.sinks import tab_line, write_lines
 
 
-def _totals(spark: SparkSession, corpus: str, lexicon: str, suffixes: str) -> tuple[DataFrame, DataFrame]:
+def _totals(spark: SparkSession, corpus: str, lexicon: str | None, suffixes: str | None, model: str | None) -> tuple[DataFrame, DataFrame]:
     lines = read_corpus_folder(spark, corpus)
+    if model is not None:
+        tagged = tag_with_model(lines, saved_tagger(spark, model))
+        return lines, G.noun_and_token_totals(tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
     tagger = G.LexiconTagger(spark.read.parquet(lexicon), spark.read.parquet(suffixes))
     return lines, G.noun_and_token_totals(tagger.tag(G.class_token_counts(lines)))
 
 
-def noun_totals_separately(spark, corpus, nouns_out, total_out, lexicon, suffixes) -> None:
+def noun_totals_separately(spark, corpus, nouns_out, total_out, lexicon=None, suffixes=None, model=None) -> None:
     """Noun count and class-token total, each to its own folder."""
-    lines, totals = _totals(spark, corpus, lexicon, suffixes)
+    lines, totals = _totals(spark, corpus, lexicon, suffixes, model)
     line = tab_line(F.col("label"), F.col("n"))
     write_lines(G.labelled_counts(totals).where(F.col("label") == "Noun").select(line.alias("line")), nouns_out)
     total = lines.groupBy(F.lit("Total").alias("label")).agg(
@@ -47,16 +54,16 @@ def noun_totals_separately(spark, corpus, nouns_out, total_out, lexicon, suffixe
     write_lines(total.select(line.alias("line")), total_out)
 
 
-def noun_totals(spark, corpus, out, lexicon, suffixes) -> None:
+def noun_totals(spark, corpus, out, lexicon=None, suffixes=None, model=None) -> None:
     """Both counts to one folder, ordered by label."""
-    _, totals = _totals(spark, corpus, lexicon, suffixes)
+    _, totals = _totals(spark, corpus, lexicon, suffixes, model)
     rows = G.labelled_counts(totals)
     write_lines(rows.select("label", tab_line(F.col("label"), F.col("n")).alias("line")), out, [F.col("label")])
 
 
-def noun_fraction(spark, corpus, out, lexicon, suffixes) -> None:
+def noun_fraction(spark, corpus, out, lexicon=None, suffixes=None, model=None) -> None:
     """``Noun Percentage<TAB>fraction``."""
-    _, totals = _totals(spark, corpus, lexicon, suffixes)
+    _, totals = _totals(spark, corpus, lexicon, suffixes, model)
     write_lines(G.labelled_fraction(totals).select(tab_line(F.col("label"), F.col("fraction")).alias("line")), out)
 
 
@@ -86,8 +93,8 @@ def tfidf(spark, frequency_file, corpus, out, missing_out=None) -> None:
 
 def search(spark, keywords, uris, out, query_number, rejects_out=None) -> None:
     """Query 1 (all), 2 (any) or 3 (only); any other number writes every record."""
-    kw = parse_keyword_lines(read_export_files(spark, keywords))
-    loc = parse_uri_lines(read_export_files(spark, uris))
+    raw_kw, raw_loc = read_export_files(spark, keywords), read_export_files(spark, uris)
+    kw, loc = parse_keyword_lines(raw_kw), parse_uri_lines(raw_loc)
     result = S.run_search(query_number, kw.rows, loc.rows)
     if query_number in (1, 2, 3):
         flag = F.when(F.col("matched"), F.lit("true")).otherwise(F.lit("false"))
@@ -95,9 +102,9 @@ def search(spark, keywords, uris, out, query_number, rejects_out=None) -> None:
     else:
         write_lines(result.select(tab_line(F.col("doc_id"), F.col("value")).alias("line")), out)
     if rejects_out is not None:
-        rejects = kw.rejects.select(F.lit("keywords").alias("kind"), "*").unionByName(
-            loc.rejects.select(F.lit("uris").alias("kind"), "*"))
-        write_lines(rejects.select(tab_line(F.col("kind"), F.col("src_file"), F.col("line")).alias("line")),
+        rejects = with_line_numbers(kw.rejects, raw_kw).select(F.lit("keywords").alias("kind"), "*").unionByName(
+            with_line_numbers(loc.rejects, raw_loc).select(F.lit("uris").alias("kind"), "*"))
+        write_lines(rejects.select(tab_line(F.col("kind"), F.col("src_file"), F.col("line_no"), F.col("line")).alias("line")),
                     rejects_out)
 
 
@@ -106,8 +113,9 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
 
     def with_model(p):
-        p.add_argument("--lexicon", required=True)
-        p.add_argument("--suffixes", required=True)
+        p.add_argument("--lexicon")
+        p.add_argument("--suffixes")
+        p.add_argument("--model")
         return p
 
     def job(name, *positional, model=False):
@@ -119,20 +127,25 @@ def main(argv: list[str] | None = None) -> None:
     job("noun-totals-separately", "corpus", "nouns_out", "total_out", model=True)
     job("noun-totals", "corpus", "out", model=True)
     job("noun-fraction", "corpus", "out", model=True)
+    job("train-tagger", "sentences", "out")
     job("document-frequency", "corpus", "out")
     job("tfidf", "frequency_file", "corpus", "out").add_argument("--missing")
     p = job("search", "keywords", "uris", "out")
     p.add_argument("--query", type=int, required=True)
     p.add_argument("--rejects")
     a = parser.parse_args(argv)
+    if "model" in a and not a.model and not (a.lexicon and a.suffixes):
+        parser.error("give --model, or both --lexicon and --suffixes")
 
     spark = SparkSession.builder.appName(f"textmill-{a.job}").getOrCreate()
     if a.job == "noun-totals-separately":
-        noun_totals_separately(spark, a.corpus, a.nouns_out, a.total_out, a.lexicon, a.suffixes)
+        noun_totals_separately(spark, a.corpus, a.nouns_out, a.total_out, a.lexicon, a.suffixes, a.model)
     elif a.job == "noun-totals":
-        noun_totals(spark, a.corpus, a.out, a.lexicon, a.suffixes)
+        noun_totals(spark, a.corpus, a.out, a.lexicon, a.suffixes, a.model)
     elif a.job == "noun-fraction":
-        noun_fraction(spark, a.corpus, a.out, a.lexicon, a.suffixes)
+        noun_fraction(spark, a.corpus, a.out, a.lexicon, a.suffixes, a.model)
+    elif a.job == "train-tagger":
+        train_hmm(spark.read.parquet(a.sentences), a.out)
     elif a.job == "document-frequency":
         document_frequency(spark, a.corpus, a.out)
     elif a.job == "tfidf":

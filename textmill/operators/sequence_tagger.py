@@ -6,12 +6,13 @@ Two parts:
   tagger. The model is loaded once per task inside ``mapInPandas`` and each
   line is tagged as one sequence, as a line-by-line tagger would.
 * A first-order hidden Markov model: :func:`train_hmm` counts transitions,
-  word emissions and suffix emissions with Spark aggregations and writes them
-  as Parquet tables to a model folder; :class:`HmmTagger` reads that folder
-  once per task and decodes each line with the Viterbi algorithm.
+  word emissions and suffix emissions with Spark aggregations and saves them
+  as Parquet tables in a model folder, on any file system Spark can write to;
+  :func:`saved_tagger` loads such a folder, and :class:`HmmTagger` decodes each
+  line with the Viterbi algorithm.
 
-The model never passes through the Spark driver: it is written by executors
-and read by executors from the shared folder.
+A model is as large as the vocabulary of the sentences it was trained on, not
+of the corpus. It is sent to the tasks after a check of its size.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.tokenize import class_tokens
@@ -38,6 +39,11 @@ UNSEEN_LOG = -25.0
 # Pseudo-count weight pulling suffix tag distributions towards the tag prior.
 SUFFIX_SMOOTHING = 5.0
 
+# Rows of the largest model that is sent to every task.
+MAX_MODEL_ROWS = 5_000_000
+# Tokens in one piece of a task's output.
+PIECE = 100_000
+
 TAGGED_SCHEMA = "doc_id string, file_path string, line_offset bigint, pos int, token string, tag string"
 
 
@@ -63,19 +69,13 @@ def train_hmm(tagged_sentences: DataFrame, model_dir: str, split: str = "train")
     return model_dir
 
 
-def _read(path: str) -> pd.DataFrame:
-    import pyarrow.dataset as ds
-
-    return ds.dataset(path.removeprefix("file:"), format="parquet").to_table().to_pandas()
-
-
 class HmmTagger:
-    """Viterbi decoding: add-one smoothed transitions, word emissions, suffix model for unknown words."""
+    """Viterbi decoding: add-one smoothed transitions, word emissions, suffix model for unknown words.
+
+    Takes the three tables that :func:`train_hmm` saves.
+    """
 
-    def __init__(self, model_dir: str):
-        trans = _read(f"{model_dir}/transitions")
-        emis = _read(f"{model_dir}/emissions")
-        sfx = _read(f"{model_dir}/suffixes")
+    def __init__(self, trans: pd.DataFrame, emis: pd.DataFrame, sfx: pd.DataFrame):
         self.tags = sorted(set(emis["tag"]) | set(trans["tag"]))
         index = {t: i for i, t in enumerate(self.tags)}
         k = len(self.tags)
@@ -136,13 +136,12 @@ class HmmTagger:
         if not tokens:
             return []
         k = len(self.tags)
-        emit = np.vstack([self._emission(t) for t in tokens])
-        score = self.log_trans[k] + emit[0]
-        back = np.zeros((len(tokens), k), dtype=np.int64)
+        score = self.log_trans[k] + self._emission(tokens[0])
+        back = np.zeros((len(tokens), k), dtype=np.int16)
         for i in range(1, len(tokens)):
             cand = score[:, None] + self.log_trans[:k]
             back[i] = cand.argmax(axis=0)
-            score = cand.max(axis=0) + emit[i]
+            score = cand.max(axis=0) + self._emission(tokens[i])
         best = [int(score.argmax())]
         for i in range(len(tokens) - 1, 0, -1):
             best.append(int(back[i, best[-1]]))
@@ -159,22 +158,51 @@ def tag_with_model(lines: DataFrame, load_model: Callable[[], object]) -> DataFr
     with_tokens = lines.select("doc_id", "file_path", "line_offset", class_tokens(F.col("line")).alias("tokens"))
 
     def tag_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = load_model()
+        model, held = load_model(), []
         for batch in batches:
-            rows = []
             for doc_id, file_path, line_offset, tokens in batch.itertuples(index=False):
-                toks = list(tokens) if tokens is not None else []
-                for pos, (token, tag) in enumerate(zip(toks, model.tag(toks))):
-                    rows.append((doc_id, file_path, line_offset, pos, token, tag))
-            yield pd.DataFrame(rows, columns=["doc_id", "file_path", "line_offset", "pos", "token", "tag"]).astype(
-                {"line_offset": "int64", "pos": "int32"})
+                tags = model.tag(list(tokens)) if tokens is not None else []
+                for start in range(0, len(tags), PIECE):
+                    held.append((doc_id, file_path, line_offset, start, tokens[start : start + PIECE], tags[start : start + PIECE]))
+                    if sum(len(piece[4]) for piece in held) >= PIECE:
+                        yield tagged_rows(held)
+                        held.clear()
+            if held:
+                yield tagged_rows(held)
+                held.clear()
 
     return with_tokens.mapInPandas(tag_partition, TAGGED_SCHEMA)
 
 
-def hmm_loader(model_dir: str) -> Callable[[], HmmTagger]:
-    """A loader for :func:`tag_with_model` that reads the model folder."""
-    return lambda: HmmTagger(model_dir)
+def tagged_rows(pieces: list[tuple]) -> pd.DataFrame:
+    """One row per token from ``doc_id, file_path, line_offset, first position, tokens, tags``."""
+    sizes = [len(piece[4]) for piece in pieces]
+    doc_id, file_path, line_offset, start, tokens, tags = zip(*pieces)
+    return pd.DataFrame({
+        "doc_id": np.repeat(np.array(doc_id, object), sizes), "file_path": np.repeat(np.array(file_path, object), sizes),
+        "line_offset": np.repeat(np.array(line_offset, np.int64), sizes),
+        "pos": np.concatenate([np.arange(a, a + n, dtype=np.int32) for a, n in zip(start, sizes)]),
+        "token": np.concatenate(tokens), "tag": np.concatenate(tags)})
+
+
+def model_tables(spark: SparkSession, model_dir: str) -> list[pd.DataFrame]:
+    """The tables of a saved tagger, read by Spark; an error if they are too large to send to every task."""
+    tables = [spark.read.parquet(f"{model_dir.rstrip('/')}/{name}") for name in ("transitions", "emissions", "suffixes")]
+    n_rows = sum(table.count() for table in tables)
+    if n_rows > MAX_MODEL_ROWS:
+        raise ValueError(f"the tagger in {model_dir} has {n_rows} rows; at most {MAX_MODEL_ROWS} fit in a task")
+    return [table.toPandas() for table in tables]
+
+
+def load_hmm(spark: SparkSession, model_dir: str) -> HmmTagger:
+    """A tagger that :func:`train_hmm` saved."""
+    return HmmTagger(*model_tables(spark, model_dir))
+
+
+def saved_tagger(spark: SparkSession, model_dir: str) -> Callable[[], HmmTagger]:
+    """A loader for :func:`tag_with_model` of a tagger that :func:`train_hmm` saved."""
+    tables = spark.sparkContext.broadcast(model_tables(spark, model_dir))
+    return lambda: HmmTagger(*tables.value)
 
 
 def accuracy(model: HmmTagger, sentences: list[tuple[list[str], list[str]]]) -> float:

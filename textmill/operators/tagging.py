@@ -10,11 +10,12 @@ The tagger gives each token one tag, by the first rule that applies:
    than the token, by largest frequency, then smallest tag;
 5. ``NOUN``.
 
-The model tables (lexicon and suffix rules) are resolved to one tag per key
-and joined by equality, so there is no per-row Python and no nested loop.
-They are broadcast only after their size is checked; a larger model is
-shuffle-joined instead. Callers usually tag a *distinct* token table with
-counts, since the rule looks at the token alone.
+The model tables are resolved to one tag per key and joined by equality, so
+there is no per-row Python and no nested loop. Suffix rules of all lengths are
+one lookup table: a row for each last letter, with its suffixes from the longest
+to the shortest. Spark broadcasts both tables while they are small, and can split
+frequent tokens and letters when they are not. Callers usually tag a *distinct*
+token table with counts, since the rule looks at the token alone.
 """
 
 from __future__ import annotations
@@ -23,9 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.tokenize import class_tokens
-
-# Largest model table broadcast to every task; larger ones are shuffle-joined.
-MAX_BROADCAST_MODEL_ROWS = 2_000_000
+from textmill.session import splittable
 
 
 def _best_tag(rows: DataFrame, key: str) -> DataFrame:
@@ -47,37 +46,22 @@ def resolve_suffix_rules(tag_suffixes: DataFrame) -> DataFrame:
 class LexiconTagger:
     """The lexicon-and-suffix tagger over resolved model tables."""
 
-    def __init__(self, tag_lexicon: DataFrame, tag_suffixes: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_MODEL_ROWS):
-        lexicon = resolve_lexicon(tag_lexicon).withColumnRenamed("tag", "_lex_tag")
-        rules = resolve_suffix_rules(tag_suffixes)
-        # One small job sizes both model tables and finds the longest suffix.
-        sizes = lexicon.select(F.lit(True).alias("_lex"), F.lit(0).alias("_len")).unionByName(
-            rules.select(F.lit(False).alias("_lex"), F.length("suffix").alias("_len")))
-        n_lex, n_rules, longest = sizes.agg(
-            F.count_if(F.col("_lex")), F.count_if(~F.col("_lex")), F.max(F.when(~F.col("_lex"), F.col("_len")))
-        ).first()
-        self.lexicon = F.broadcast(lexicon) if n_lex <= max_broadcast_rows else lexicon
-        self.rules = F.broadcast(rules) if n_rules <= max_broadcast_rows else rules
-        self.suffix_lengths = list(range(int(longest or 0), 0, -1))
+    def __init__(self, tag_lexicon: DataFrame, tag_suffixes: DataFrame):
+        self.lexicon = splittable(resolve_lexicon(tag_lexicon).toDF("_lex_token", "_lex_tag"))
+        rules = resolve_suffix_rules(tag_suffixes).where(F.length("suffix") > 0)
+        rule = F.struct((-F.length("suffix")).alias("less"), "suffix", "tag")
+        self.rules = splittable(rules.groupBy(F.right("suffix", F.lit(1)).alias("_last")).agg(F.array_sort(F.collect_list(rule)).alias("_rules")))
 
     def tag(self, df: DataFrame, token_col: str = "token", tag_col: str = "tag") -> DataFrame:
         """``df`` with a tag column for ``token_col``."""
         token = F.col(token_col)
-        out = df.join(self.lexicon.withColumnRenamed("token", "_lex_token"),
-                      token == F.col("_lex_token"), "left").drop("_lex_token")
-        suffix_tags = []
-        for k in self.suffix_lengths:
-            name = f"_sfx{k}"
-            rule = self.rules.select(F.col("suffix").alias(f"{name}_key"), F.col("tag").alias(name))
-            cond = (F.length(token) > k) & (F.substring(token, -k, k) == F.col(f"{name}_key"))
-            out = out.join(rule, cond, "left").drop(f"{name}_key")
-            suffix_tags.append(F.col(name))
+        out = df.join(self.lexicon, token == F.col("_lex_token"), "left").join(self.rules, F.right(token, F.lit(1)) == F.col("_last"), "left")
+        fitting = F.filter("_rules", lambda rule: (F.length(token) > -rule["less"]) & F.endswith(token, rule["suffix"]))
         tag = (
             F.when(F.col("_lex_tag").isNotNull(), F.col("_lex_tag"))
             .when(token.rlike(r"^\p{Nd}+$"), F.lit("NUM"))
             .when(~token.rlike(r"[\p{L}\p{Nd}]"), F.lit("PUNCT"))
-            .otherwise(F.coalesce(*suffix_tags, F.lit("NOUN")))
+            .otherwise(F.coalesce(F.get(fitting, F.lit(0))["tag"], F.lit("NOUN")))
         )
         keep = [F.col(c) for c in df.columns]
         return out.select(*keep, F.when(token.isNotNull(), tag).alias(tag_col))

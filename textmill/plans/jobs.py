@@ -94,25 +94,25 @@ def write_tag_lexicon(spark: SparkSession, tables_dir: str, lexicon_out: str | N
     return learned
 
 
-# Counts and scores
+# Counts and scores. ``model_dir`` holds a saved sentence tagger to use in place of the lexicon.
 
 
-def write_noun_and_total_separately(spark: SparkSession, tables_dir: str, nouns_out: str | None = None, total_out: str | None = None) -> DataFrame:
+def write_noun_and_total_separately(spark: SparkSession, tables_dir: str, nouns_out: str | None = None, total_out: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Noun count to one folder and token total to another."""
-    rows = checkpointed(G.noun_and_total_separately(spark, tables_dir))
+    rows = checkpointed(G.noun_and_total_separately(spark, tables_dir, model_dir))
     for label, out in (("Noun", nouns_out), ("Total", total_out)):
         write_text(rows.where(F.col("label") == label), out, ["label", "n"])
     return rows
 
 
-def write_noun_and_total(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def write_noun_and_total(spark: SparkSession, tables_dir: str, out: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Both counts to one folder."""
-    return write_text(G.noun_and_total(spark, tables_dir), out, ["label", "n"], ["label"])
+    return write_text(G.noun_and_total(spark, tables_dir, model_dir), out, ["label", "n"], ["label"])
 
 
-def write_noun_fraction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def write_noun_fraction(spark: SparkSession, tables_dir: str, out: str | None = None, model_dir: str | None = None) -> DataFrame:
     """The share of nouns among all tokens."""
-    return write_text(G.noun_fraction(spark, tables_dir), out, ["label", "fraction"])
+    return write_text(G.noun_fraction(spark, tables_dir, model_dir), out, ["label", "fraction"])
 
 
 def write_document_frequency(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from textmill.functions.tokenize import class_tokens, is_blank, trim_white_space
 from textmill.operators import tagging as G
 from textmill.operators.terms import tokenize_classes
 from textmill.plans.corpus import lines
-from textmill.operators.sequence_tagger import hmm_loader, tag_with_model, train_hmm
-from textmill.session import read_table, scratch_path
+from textmill.operators.sequence_tagger import saved_tagger, tag_with_model, train_hmm
+from textmill.session import checkpointed, read_table, scratch_path
 from textmill.sources.corpus import corpus_lines
 
 # Share of corpus lines the sampled noun estimate tags.
@@ -34,30 +34,33 @@ def pos_tag_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagger(spark, tables_dir).tag(tokens)
 
 
-def _totals(spark: SparkSession, tables_dir: str, corpus: DataFrame | None = None) -> DataFrame:
+def noun_totals(spark: SparkSession, tables_dir: str, corpus: DataFrame | None = None, model_dir: str | None = None) -> DataFrame:
+    """``n_nouns, n_tokens`` of the corpus under the lexicon tagger, or under a saved sentence tagger."""
     corpus = corpus if corpus is not None else lines(spark, tables_dir)
-    counts = G.class_token_counts(corpus)
-    return G.noun_and_token_totals(tagger(spark, tables_dir).tag(counts))
+    if model_dir is None:
+        return G.noun_and_token_totals(tagger(spark, tables_dir).tag(G.class_token_counts(corpus)))
+    tagged = tag_with_model(corpus, saved_tagger(spark, model_dir))
+    return G.noun_and_token_totals(tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
 
 
-def noun_and_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def noun_and_total(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """'Noun' and 'Total' class-token counts in one job; a zero count gives no row."""
-    return G.labelled_counts(_totals(spark, tables_dir))
+    return G.labelled_counts(noun_totals(spark, tables_dir, model_dir=model_dir))
 
 
-def noun_and_total_separately(spark: SparkSession, tables_dir: str) -> DataFrame:
+def noun_and_total_separately(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """'Noun' (only when above zero) and 'Total' (whenever the corpus has a line) as two results."""
     corpus = lines(spark, tables_dir)
-    nouns = G.labelled_counts(_totals(spark, tables_dir, corpus)).where(F.col("label") == "Noun")
+    nouns = G.labelled_counts(noun_totals(spark, tables_dir, corpus, model_dir)).where(F.col("label") == "Noun")
     total = corpus.groupBy(F.lit("Total").alias("label")).agg(
         F.coalesce(F.sum(F.size(class_tokens(F.col("line")))), F.lit(0)).cast("bigint").alias("n")
     )
     return nouns.unionByName(total)
 
 
-def noun_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def noun_fraction(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """'Noun Percentage': nouns over class tokens, a value in [0, 1]."""
-    return G.labelled_fraction(_totals(spark, tables_dir))
+    return G.labelled_fraction(noun_totals(spark, tables_dir, model_dir=model_dir))
 
 
 def approx_noun_fraction_sampled(spark: SparkSession, tables_dir: str, rate: float = SAMPLE_RATE,
@@ -152,17 +155,34 @@ def train_sequence_tagger(spark: SparkSession, tables_dir: str, model_dir: str |
     """
     model_dir = model_dir or scratch_path(spark, "hmm-model")
     train_hmm(read_table(spark, tables_dir, "tagged_sentences"), model_dir)
-    return tag_with_model(lines(spark, tables_dir), hmm_loader(model_dir))
+    return pos_tag_saved_model(spark, tables_dir, model_dir)
 
 
-def pos_tag_pretrained_model(spark: SparkSession, tables_dir: str, load_model=None) -> DataFrame:
-    """Tag every class token with a pretrained sentence tagger, loaded once per task.
+def pos_tag_saved_model(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Tag every class token of the corpus with a saved sentence tagger, one line as one sequence."""
+    return tag_with_model(lines(spark, tables_dir), saved_tagger(spark, model_dir))
 
-    ``load_model`` returns an object with ``tag(tokens) -> tags``; without one,
-    an HMM is trained from the gold sentences and loaded from its model folder.
+
+def noun_counts_by_tagger(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Noun and token totals under the lexicon tagger and a sentence tagger, with their accuracy on annotated lines.
+
+    ``model_dir`` holds a saved tagger; without one, a tagger is trained on the
+    training sentences and saved in a new folder. Annotations count if they
+    belong to a corpus line and have one tag for each of its tokens.
     """
-    if load_model is None:
-        model_dir = scratch_path(spark, "hmm-model")
-        train_hmm(read_table(spark, tables_dir, "tagged_sentences"), model_dir)
-        load_model = hmm_loader(model_dir)
-    return tag_with_model(lines(spark, tables_dir), load_model)
+    if model_dir is None:
+        model_dir = train_hmm(read_table(spark, tables_dir, "tagged_sentences"), scratch_path(spark, "hmm-model"))
+    key = ["file_path", "line_offset"]
+    gold = read_table(spark, tables_dir, "gold_line_tags").select(*key, "tags").dropDuplicates(key)
+    annotated = checkpointed(lines(spark, tables_dir).join(gold, key).where(F.size(class_tokens(F.col("line"))) == F.size("tags")))
+    expected = annotated.select(*key, F.posexplode("tags").alias("pos", "gold"))
+    tagged = {
+        "lexicon": (noun_totals(spark, tables_dir), tagger(spark, tables_dir).tag(tokenize_classes(annotated))),
+        "hmm": (noun_totals(spark, tables_dir, model_dir=model_dir), tag_with_model(annotated, saved_tagger(spark, model_dir))),
+    }
+    rows = []
+    for name, (totals, tokens) in tagged.items():
+        right = tokens.join(expected, [*key, "pos"]).agg(F.count(F.lit(1)).alias("n_gold"), F.avg((F.col("tag").eqNullSafe(F.col("gold"))).cast("double")).alias("accuracy"))
+        rows.append(totals.select(F.lit(name).alias("tagger"), "n_nouns", "n_tokens", right.select("n_gold").scalar().alias("n_gold"),
+                                  right.select("accuracy").scalar().alias("accuracy")))
+    return rows[0].unionByName(rows[1])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.tokenize import ASCII_SPACE_CHAR, NON_ASCII_SPACE_CHAR, NON_WORD_CHAR, WORD_CHAR, split_runs
@@ -40,6 +40,20 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_line_numbers(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """``rows`` with the key ``line_no`` of :func:`read_export_files` replaced by the 1-based line number in the file.
+
+    ``raw`` holds all lines of the files. Lines are counted by file and task; only
+    these counts are added up in order.
+    """
+    task = F.shiftright("line_no", 33)
+    counts = raw.groupBy("src_file", task.alias("_task")).agg(F.min("line_no").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("src_file").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("src_file", "_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    numbered = rows.withColumn("_task", task).join(starts, ["src_file", "_task"])
+    return numbered.withColumn("line_no", F.col("line_no") + F.col("_shift")).select(*rows.columns)
+
+
 def _split_two(raw: DataFrame, field_class: str, separator_class: str, first: str, second: str,
                on_malformed: str = "reject") -> Parsed:
     if on_malformed not in ("reject", "error"):
