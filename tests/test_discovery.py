@@ -79,3 +79,39 @@ def test_long_revision_counts_in_full(spark):
     found = frequent_keyword_sets(spark.createDataFrame(rows, "doc_id string, term string"))
     assert {(r["keywords"], r["n_revisions"]) for r in found.collect()} == {("k1 k2", 10), ("k1 k3", 10), ("k2 k3", 10), ("k1 k2 k3", 10)}
     assert frequent_keyword_sets(spark.createDataFrame([], "doc_id string, term string")).count() == 0
+
+
+def mean_cosines(vectors: dict[int, dict[str, float]], cluster: dict[int, int]) -> tuple[dict[int, float], float]:
+    """Each document's cosine with its cluster's centre, and the share of documents nearer to another."""
+    unit, sums = {}, {}
+    for d, weights in vectors.items():
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        unit[d] = {t: w / length for t, w in weights.items()}
+        sums.setdefault(cluster[d], Counter()).update(unit[d])
+    lengths = {c: math.sqrt(sum(w * w for w in total.values())) for c, total in sums.items()}
+    cosines = {d: {c: sum(w * total[t] for t, w in weights.items()) / lengths[c] for c, total in sums.items()} for d, weights in unit.items()}
+    away = sum(max(found.values()) > found[cluster[d]] + 1e-9 for d, found in cosines.items()) / max(1, len(cosines))
+    return {d: found[cluster[d]] for d, found in cosines.items()}, away
+
+
+def test_document_clusters(spark, tiny_dir):
+    vectors = document_vectors(tiny_dir)
+    rows = discovery.document_clusters(spark, tiny_dir).collect()
+    cluster = {r["doc_id"]: r["cluster"] for r in rows}
+    assert cluster.keys() == vectors.keys() and len(rows) == len(cluster) and set(cluster.values()) <= set(range(20))
+    cosines, away = mean_cosines(vectors, cluster)
+    assert {r["doc_id"]: r["cosine"] for r in rows} == pytest.approx(cosines, abs=1e-9)
+    assert away <= 0.01
+    together, _ = mean_cosines(vectors, dict.fromkeys(vectors, 0))
+    assert sum(cosines.values()) >= 1.5 * sum(together.values())
+
+
+def test_clusters_of_a_vocabulary_in_blocks(spark, monkeypatch):
+    """Two made-up topics; the vocabulary is sent in several blocks."""
+    from textmill.operators import clusters
+
+    monkeypatch.setattr(clusters, "BLOCK", 3)
+    rows = [(d, [10 * (d % 2) + k for k in range(d % 5 + 2)], [1.0] * (d % 5 + 2)) for d in range(40)]
+    found = clusters.cluster_documents(spark.createDataFrame(rows, "doc_id long, keys array<long>, weights array<double>"), n=2).collect()
+    assert {r["doc_id"] % 2: r["cluster"] for r in found}.keys() == {0, 1} and len({(r["doc_id"] % 2, r["cluster"]) for r in found}) == 2
+    assert clusters.cluster_documents(spark.createDataFrame([], "doc_id long, keys array<long>, weights array<double>")).count() == 0
