@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from textmill.llm.spelling import WORD, group_variants, lowered
+from textmill.llm.spelling import WORD, group_variants, lowered, words_in
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -52,3 +52,9 @@ def test_forms_lead_to_a_root(spark):
 def test_no_words(spark):
     assert variants(spark, [None, "", "1 2"]) == {}
     assert group_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_long_texts_are_read_in_pieces():
+    text = "Some words, été and  others. " * 9
+    for piece in (1, 5, 29):
+        assert [w for words in words_in(text, piece) for w in words] == WORD.findall(text)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.session import checkpointed, splittable
+from textmill.session import checkpointed, parallelism, splittable
 
 #: Latin letters, with those of Latin-1; only A to Z have a lower case here.
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
@@ -34,6 +34,17 @@ def lowered(word: str) -> str:
     return word.lower() if word.isascii() else word.translate(LOWER)
 
 
+def words_in(text: str, piece: int = 1_000_000) -> Iterator[list[str]]:
+    """The words of a text, in lists for about ``piece`` characters each."""
+    at = 0
+    while at < len(text):
+        end = min(at + piece, len(text))
+        if cut := WORD.match(text, end - 1):
+            end = cut.end()
+        yield WORD.findall(text, at, end)
+        at = end
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word, n`` over all texts. A task reports its counts whenever it holds many words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,9 +59,10 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(m[0] for m in WORD.finditer(text.as_py() or ""))
-                if len(counts) > DISTINCT_WORDS:
-                    yield report()
+                for words in words_in(text.as_py() or ""):
+                    counts.update(words)
+                    if len(counts) > DISTINCT_WORDS:
+                        yield report()
         yield report()
 
     return docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -64,7 +76,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     after = F.expr("substring(word, place + 1)")  # from the letter at `place` on, which is the first after a skipped one
     letter, before = F.expr("substring(word, place, 1)"), F.expr("left(word, place - 1)")
-    places = words.select("word", "n", F.explode(F.sequence(F.lit(0), F.char_length("word"))).alias("place"))
+    # Few words become many rotations, so they are dealt out first.
+    places = words.repartition(parallelism(words.sparkSession)).select("word", "n", F.explode(F.sequence(F.lit(0), F.char_length("word"))).alias("place"))
     whole = F.struct(F.concat(after, F.lit(END), F.expr("left(word, place)")).alias("rotation"), F.lit(None).cast("boolean").alias("first"))
     # Skipping any of several equal letters in a row gives the same shorter word; only the first counts for it.
     skipped = F.struct(F.concat(after, F.lit(END), before).alias("rotation"), (~before.endswith(letter) | (F.col("place") == 1)).alias("first"))
