@@ -124,6 +124,10 @@ class TemplateIndex:
                 self.templates.append((name, pairs(words), len(words)))
         self.where = dict(self.where)
 
+    def large_enough(self, n_words: int, n_known: int) -> bool:
+        """Whether ``n_words`` words, which have fewer pairs, can be like a template of ``n_known`` pairs, by size alone."""
+        return 2 * min(n_words, n_known) >= self.least * (n_words + n_known) or n_words > n_known
+
     def notices(self, text: str) -> list[dict]:
         """The best template for each stretch of sentences, in code points with the end exclusive."""
         sentences: list[tuple[int, int, list[str]]] = []
@@ -147,6 +151,9 @@ class TemplateIndex:
             first = 0
             for i in range(1, len(at) + 1):
                 if i == len(at) or at[i] != at[i - 1] + 1:
+                    if not self.large_enough(sum(len(words) for *_, words in sentences[at[first] : at[i - 1] + 1]), len(known)):
+                        first = i
+                        continue
                     for a, b, common, size in stretches(sentences, at[first], at[i - 1], known, n_words):
                         dice = 2 * common / (size + len(known))
                         if dice >= self.least:

@@ -105,10 +105,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
-    """Size and digest of every record's payload, measured on the stored bytes, and what its header says it is."""
-    measured = verified_payloads(spark, path).select(
-        "sha256", F.octet_length("payload").cast("bigint").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest"))
-    records = spark.read.parquet(f"{path}/records")
-    return records.join(measured, "sha256").select(
-        "page_id", "payload_bytes", "payload_digest",
+    """Size and digest of the payload of every rebuilt record, and what its header says it is."""
+    return read_records(spark, path).select(
+        "page_id", F.octet_length("payload").cast("bigint").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest"),
         F.regexp_extract("header", r"\r\nWARC-Type: (\w+)\r\n", 1).alias("record_type"), "refers_to")
