@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from brute import table
+from brute import corpus_lines, table
 from porter_oracle import stem
 from textmill.plans import discovery
 
@@ -115,3 +115,26 @@ def test_clusters_of_a_vocabulary_in_blocks(spark, monkeypatch):
     found = clusters.cluster_documents(spark.createDataFrame(rows, "doc_id long, keys array<long>, weights array<double>"), n=2).collect()
     assert {r["doc_id"] % 2: r["cluster"] for r in found}.keys() == {0, 1} and len({(r["doc_id"] % 2, r["cluster"]) for r in found}) == 2
     assert clusters.cluster_documents(spark.createDataFrame([], "doc_id long, keys array<long>, weights array<double>")).count() == 0
+
+
+def test_cooccurring_terms(spark, small_dir):
+    documents: dict[str, set[str]] = {}
+    for line in corpus_lines(small_dir):
+        documents.setdefault(line["doc_id"], set()).update(stem(w) for w in re.findall("[A-Za-z0-9_']+", line["line"]))
+    df = Counter(t for terms in documents.values() for t in terms)
+    pairs = Counter(p for terms in documents.values() for p in combinations(sorted(t for t in terms if df[t] >= 20), 2))
+    expected = {(a, b): (n, n / (df[a] + df[b] - n)) for (a, b), n in pairs.items() if n >= 20}
+    rows = discovery.term_cooccurrence_sampled(spark, small_dir).collect()
+    assert {(r["term_a"], r["term_b"]): (r["n_docs"], r["jaccard"]) for r in rows} == expected and len(rows) == len(expected) > 0
+
+
+def test_sampled_cooccurrence_is_near(spark):
+    """Made-up documents: number d has the term k if k divides it. Samples are a tenth of the most frequent terms' documents."""
+    from textmill.operators.cooccurrence import cooccurring_terms
+    from textmill.plans.exports import with_sequence
+
+    tf = spark.range(60_000).selectExpr("id doc_id", "explode(filter(sequence(1, 9), k -> id % k = 0)) k").selectExpr("doc_id", "concat('t', k) term", "1L tf")
+    found = {(r["term_a"], r["term_b"]): r["n_docs"] for r in cooccurring_terms(tf, with_sequence, sample=6000).collect()}
+    assert found.keys() == {(f"t{a}", f"t{b}") for a, b in combinations(range(1, 10), 2)}
+    for (a, b), n in found.items():
+        assert n == pytest.approx(60_000 / math.lcm(int(a[1:]), int(b[1:])), rel=0.1)
