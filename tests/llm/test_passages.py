@@ -33,7 +33,7 @@ def removed(spark, docs: list[tuple], length: int = 50) -> dict:
     return {(r["doc_id"], (r["text"] or "").encode()): bytes(r["kept"]) for r in drop_repeated_passages(frame, length).collect()}
 
 
-@pytest.mark.parametrize("length", [20, 50])
+@pytest.mark.parametrize("length", [20, 31, 50])
 def test_passages_of_random_texts(spark, length):
     rng = random.Random(length)
     texts: list[str] = []

@@ -4,8 +4,8 @@ A passage counts if it is ``length`` bytes long or more. Finding out takes a
 sorted list of all suffixes, which no machine can hold. So texts are first cut
 where it is cheap to tell what may be equal: every window of ``length`` bytes is
 filed under the smallest hash of a short string in it, so equal windows are filed
-under the same one, and consecutive windows mostly are too. Hashes that only one
-document has are dropped with their windows.
+under the same one, and consecutive windows mostly are too. Windows are dropped
+unless another text has a longer string around the same short one.
 
 What is left forms shards: strings of up to a few dozen bytes, whose
 Burrows-Wheeler transform is made once, by the task that cut them. Shards with the
@@ -23,7 +23,7 @@ example for others; an empty table gives an empty table; other columns pass thro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,90 +31,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.jaccard import powers
-from textmill.session import checkpointed
+from textmill.llm.jaccard import mixed, powers
+from textmill.llm.shared import packed, shared_keys, shortened
+from textmill.session import checkpointed, splittable
 
 GRAM = 20
 END = 0xFF  # no byte of UTF-8
 #: Windows filed together at most, so that a text of one repeated letter is cut as well.
 TOGETHER = 256
-ASKED = pa.schema([("bucket", pa.int32()), ("key", pa.binary()), ("doc", pa.binary()), ("settled", pa.bool_())])
 SHARDS = pa.schema([("bucket", pa.int32()), ("last", pa.binary()), ("entry", pa.binary()), *[(c, pa.binary()) for c in ("doc", "copy", "start", "end")]])
 SPANS = pa.schema([(c, pa.int64()) for c in ("doc", "copy", "start", "end")])
 SPAN_COLUMNS = "doc bigint, copy bigint, start bigint, end bigint"
 
 
-def filed_windows(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``key, first, last``: consecutive windows, by where they start, and the hash they are filed under."""
-    n = len(text) - GRAM + 1
-    if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+def nearest(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def gram_hashes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all short strings, the smallest in each window, and hashes of the longer strings.
+
+    A window reaches beyond its short string on one side at least by half of what
+    the window is longer. So equal windows have a longer string in common too, one that
+    begins or ends with the short one.
+    """
     up, down = powers(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * up[:-1], out=sums[1:])
-    grams = (sums[GRAM:] - sums[:n]) * down[:n]
-    least = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
-    width, target = 1, length - GRAM + 1
-    while width < target:
-        step = min(width, target - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
-    first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-    last = np.append(first[1:], len(least)) - 1
-    if (last - first).max() >= TOGETHER:
-        first = np.concatenate([np.arange(a, b + 1, TOGETHER) for a, b in zip(first, last)])
-        last = np.append(first[1:], len(least)) - 1
-    return least[first].view(np.int64), first, last
+    grams, longer = (mixed((sums[n:] - sums[:-n]) * down[: len(text) - n + 1]) for n in (GRAM, GRAM + (length - GRAM) // 2))
+    return grams, nearest(grams, length - GRAM + 1, np.minimum), longer
 
 
-def packed(bucket: int, schema: pa.Schema, *columns) -> pa.RecordBatch:
-    values = [c.tobytes() if isinstance(c, np.ndarray) else c for c in columns]
-    return pa.record_batch([pa.array([v], field.type) for v, field in zip((bucket, *values), schema)], schema=schema)
+def window_keys(text: bytes, length: int) -> np.ndarray:
+    """Hashes of the longer strings around the short ones that windows are filed under."""
+    if len(text) < length:
+        return np.empty(0, np.int64)
+    grams, least, longer = gram_hashes(text, length)
+    around, half = np.zeros(length - GRAM, np.uint64), (length - GRAM) // 2
+    chosen = np.flatnonzero(nearest(np.concatenate([around, least, around]), length - GRAM + 1, np.maximum) == grams)
+    return np.unique(np.concatenate([longer[chosen[chosen < len(longer)]], longer[chosen[chosen >= half] - half]])).view(np.int64)
 
 
-def shared_keys(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``doc, key`` for every hash that at least two documents have windows under.
+def filed_windows(text: bytes, length: int, shared: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key, first, last``: consecutive windows, by where they start, and the hash they are filed under.
 
-    A batch of texts asks about each hash for two of its documents at most. Any
-    others then know the answer, so a hash that most documents have stays small.
+    Only windows around a string whose hash is among the ``shared`` ones.
     """
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            found = [np.unique(filed_windows((text.as_py() or "").encode("utf-8", "surrogatepass"), length)[0]) for text in batch["text"]]
-            if not found:
-                continue
-            key, doc = np.concatenate(found), np.repeat(batch["doc"].to_numpy(), [len(f) for f in found])
-            order = np.lexsort((doc, key))
-            key, doc = key[order], doc[order]
-            fresh = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))[: len(key)]
-            key, doc = key[fresh], doc[fresh]
-            settled = np.zeros(len(key), bool)
-            settled[2:] = key[2:] == key[:-2]
-            if settled.any():
-                yield packed(number % buckets, ASKED, key[settled], doc[settled], True)
-            key, doc = key[~settled], doc[~settled]
-            bucket = key % buckets
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(cuts)):
-                chosen = order[cuts[b] : cuts[b + 1]]
-                yield packed(b, ASKED, key[chosen], doc[chosen], False)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        settled = asked["settled"].to_pylist()
-        key, doc = ([np.frombuffer(v, np.int64) for v in asked[c].to_pylist()] for c in ("key", "doc"))
-        known = [k for k, s in enumerate(settled) if s]
-        open_ = [k for k, s in enumerate(settled) if not s]
-        keys, docs_ = (np.concatenate([c[k] for k in open_] or [np.empty(0, np.int64)]) for c in (key, doc))
-        order = np.lexsort((docs_, keys))
-        keys, docs_ = keys[order], docs_[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        sizes = np.diff(np.append(starts, len(keys)))
-        several = np.repeat(docs_[starts] != docs_[starts + sizes - 1], sizes)
-        return pa.table({"doc": np.concatenate([docs_[several], *[doc[k] for k in known]]), "key": np.concatenate([keys[several], *[key[k] for k in known]])})
-
-    asked = docs.mapInArrow(ask, "bucket int, key binary, doc binary, settled boolean")
-    return asked.groupBy("bucket").applyInArrow(answer, "doc bigint, key bigint")
+    grams, least, longer = gram_hashes(text, length)
+    spare, half, none = length - GRAM, (length - GRAM) // 2, np.uint64(2**64 - 1)
+    known = np.isin(shortened(longer, buckets), shared)
+    after, before = np.full(len(grams), none), np.full(len(grams), none)
+    after[: len(longer)][known] = grams[: len(longer)][known]
+    before[half:][known] = grams[half:][known]
+    filed = (nearest(after, spare - half + 1, np.minimum)[: len(least)] == least) | (nearest(before, spare - half + 1, np.minimum)[half:] == least)
+    at = np.flatnonzero(filed)
+    if not len(at):
+        return np.empty(0, np.int64), at, at
+    begins = np.flatnonzero(np.append(True, (at[1:] != at[:-1] + 1) | (least[at[1:]] != least[at[:-1]])))
+    first, last = at[begins], at[np.append(begins[1:], len(at)) - 1]
+    if (last - first).max() >= TOGETHER:
+        parts = [np.arange(a, b + 1, TOGETHER) for a, b in zip(first, last)]
+        last = np.concatenate([np.append(part[1:] - 1, b) for part, b in zip(parts, last)])
+        first = np.concatenate(parts)
+    return least[first].view(np.int64), first, last
+
+
+def keys_of_texts(length: int) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        found = [window_keys(text.as_py().encode("utf-8", "surrogatepass"), length) for text in batch["text"]]
+        return np.repeat(batch["copy"].to_numpy(), [len(f) for f in found]), np.concatenate([np.empty(0, np.int64), *found])
+
+    return keys_of
 
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,9 +143,7 @@ def cut_shards(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             by_bucket: dict[int, list[tuple[bytes, int, int, int]]] = {}
             for doc, copy, text, keys in zip(*(batch[c] for c in ("doc", "copy", "text", "keys"))):
                 text, place = text.as_py().encode("utf-8", "surrogatepass"), (doc.as_py(), copy.as_py())
-                key, first, last = filed_windows(text, length)
-                shared = np.isin(key, keys.values.to_numpy())
-                for k, a, b in zip(*(c[shared].tolist() for c in (key, first, last))):
+                for k, a, b in zip(*(c.tolist() for c in filed_windows(text, length, keys.values.to_numpy(), buckets))):
                     pieces.setdefault(text[a : b + length], []).append((*place, a, k))
             repeated = []
             for string, places in pieces.items():
@@ -185,14 +176,17 @@ def merged_transforms(lasts: list[np.ndarray], length: int) -> tuple[np.ndarray,
         longer[base + np.argsort(one, kind="stable")] = np.arange(base, base + len(one), dtype=np.int32)
         base += len(one)
     merged, interval = np.arange(len(last), dtype=np.int32), np.zeros(len(last), np.int32)
-    for depth in range(1, length + 1):
-        letter = last[merged]
+    # Two letters a step, and one to begin with if their number is odd.
+    pairs, longer_by_two = last[longer].astype(np.uint16) << 8 | last, longer[longer]
+    for depth in range(2 - length % 2, length + 1, 2):
+        letters, onward = (last, longer) if depth == 1 else (pairs, longer_by_two)
+        letter = letters[merged]
         order = np.argsort(letter, kind="stable")
-        letter, interval, merged = letter[order], interval[order], longer[merged[order]]
+        letter, interval, merged = letter[order], interval[order], onward[merged[order]]
         apart = np.ones(len(merged) + 1, bool)
-        apart[1:-1] = (letter[1:] != letter[:-1]) | (interval[1:] != interval[:-1]) | (letter[1:] == END)
+        apart[1:-1] = (letter[1:] != letter[:-1]) | (interval[1:] != interval[:-1]) | (letter[1:] & 0xFF == END) | (letter[1:] >> 8 == END)
         interval = np.cumsum(apart[:-1], dtype=np.int32)
-        if depth % 4 == 0 or depth == length:
+        if depth % 4 < 2 or depth == length:
             several = ~(apart[:-1] & apart[1:])
             merged, interval = merged[several], interval[several]
     return merged, interval, longer
@@ -264,10 +258,16 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
         raise ValueError(f"length must be at least {GRAM}")
     texts = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= length)).select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
     buckets = max(8, 8 * docs.rdd.getNumPartitions())
-    keys = shared_keys(texts, length, buckets).groupBy("doc").agg(F.collect_set("key").alias("keys"))
-    # Repeated rows of one id may differ in text.
-    candidates = texts.join(keys, "doc").select("doc", F.xxhash64("text").alias("copy"), "text", "keys")
-    spans = merge_shards(cut_shards(candidates, length, buckets), length)
+    # Repeated rows of one id may differ in text, so a text is known by its id and its hash.
+    texts = texts.select("doc", F.xxhash64("text").alias("copy"), "text")
+    # Of equal texts the first stands for all; the others are repeated from end to end.
+    slim = texts.select("doc", "copy", F.xxhash64(F.lit(1), "text").alias("check"), F.octet_length("text").cast("bigint").alias("end"))
+    firsts = checkpointed(slim.groupBy("copy", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("latest")))
+    later = slim.join(splittable(firsts.where("latest > first")), ["copy", "check"]).where("doc > first").select("doc", "copy", F.lit(0).cast("bigint").alias("start"), "end")
+    keys = shared_keys(texts, keys_of_texts(length), buckets).groupBy(F.col("doc").alias("copy")).agg(F.collect_set("key").alias("keys"))
+    keys = firsts.select(F.col("first").alias("doc"), "copy").join(keys, "copy")
+    candidates = texts.join(keys, ["doc", "copy"]).select("doc", "copy", "text", "keys")
+    spans = merge_shards(cut_shards(candidates, length, buckets), length).unionByName(later)
     by_text = checkpointed(spans.groupBy("doc", "copy").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans")))
 
     @F.pandas_udf("kept binary, removed array<struct<start: bigint, end: bigint>>")
