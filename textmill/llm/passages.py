@@ -35,7 +35,7 @@ from textmill.llm.jaccard import mixed, powers
 from textmill.llm.shared import packed, shared_keys, shortened
 from textmill.session import checkpointed, splittable
 
-GRAM = 20
+GRAM = 12
 END = 0xFF  # no byte of UTF-8
 #: Windows filed together at most, so that a text of one repeated letter is cut as well.
 TOGETHER = 256
@@ -74,8 +74,9 @@ def window_keys(text: bytes, length: int) -> np.ndarray:
         return np.empty(0, np.int64)
     grams, least, longer = gram_hashes(text, length)
     around, half = np.zeros(length - GRAM, np.uint64), (length - GRAM) // 2
-    chosen = np.flatnonzero(nearest(np.concatenate([around, least, around]), length - GRAM + 1, np.maximum) == grams)
-    return np.unique(np.concatenate([longer[chosen[chosen < len(longer)]], longer[chosen[chosen >= half] - half]])).view(np.int64)
+    reach = nearest(np.concatenate([around, least, around]), length - GRAM - half + 1, np.maximum)
+    begins, ends = np.flatnonzero(reach[half:] == grams), np.flatnonzero(reach[: len(grams)] == grams)
+    return np.unique(np.concatenate([longer[begins], longer[ends - half]])).view(np.int64)
 
 
 def filed_windows(text: bytes, length: int, shared: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,18 +164,23 @@ def cut_shards(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return docs.mapInArrow(cut, "bucket int, last binary, entry binary, doc binary, copy binary, start binary, end binary")
 
 
-def merged_transforms(lasts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows in merged order, the repeated interval each is in, and for every row that of the suffix one letter longer.
+def longer_suffixes(lasts: list[np.ndarray]) -> np.ndarray:
+    """For every row of the transforms, one after the other, that of the suffix one letter longer."""
+    longer, base = np.empty(sum(map(len, lasts)), np.int32), 0
+    for last in lasts:
+        longer[base + np.argsort(last, kind="stable")] = np.arange(base, base + len(last), dtype=np.int32)
+        base += len(last)
+    return longer
+
+
+def merged_transforms(lasts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in merged order, and the repeated interval each is in.
 
     ``lasts`` holds the transforms. Intervals are those of equal first
     ``length`` letters without an ``END``. A row that is alone in its interval is
     dropped on the way: longer suffixes than this one are alone as well.
     """
-    last = np.concatenate(lasts)
-    longer, base = np.empty(len(last), np.int32), 0
-    for one in lasts:
-        longer[base + np.argsort(one, kind="stable")] = np.arange(base, base + len(one), dtype=np.int32)
-        base += len(one)
+    last, longer = np.concatenate(lasts), longer_suffixes(lasts)
     merged, interval = np.arange(len(last), dtype=np.int32), np.zeros(len(last), np.int32)
     # Two letters a step, and one to begin with if their number is odd.
     pairs, longer_by_two = last[longer].astype(np.uint16) << 8 | last, longer[longer]
@@ -189,22 +195,47 @@ def merged_transforms(lasts: list[np.ndarray], length: int) -> tuple[np.ndarray,
         if depth % 4 < 2 or depth == length:
             several = ~(apart[:-1] & apart[1:])
             merged, interval = merged[several], interval[several]
-    return merged, interval, longer
+    return merged, interval
 
 
-def repeated_spans(lasts: list[np.ndarray], entries: list[np.ndarray], doc: np.ndarray, end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``string, start, end`` of what documents other than the first repeat.
+def strings_of_rows(lasts: list[np.ndarray], at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The string each row is in and how far from its end, then the length of each string and a 128-bit hash.
 
-    ``doc`` and ``end`` say for each string whose it is and where it ends.
+    ``at`` holds the row of each string's ``END``, from which its letters are read backwards.
     """
-    merged, interval, longer = merged_transforms(lasts, length)
-    last = np.concatenate(lasts)
-    at = np.concatenate([e + base for e, base in zip(entries, np.cumsum([0, *map(len, lasts)]))])
-    string, back, owner, step = np.full(len(last), -1, np.int32), np.zeros(len(last), np.int32), np.arange(len(at)), 0
+    last, longer = np.concatenate(lasts), longer_suffixes(lasts)
+    string, back, owner, step = np.empty(len(last), np.int32), np.zeros(len(last), np.int32), np.arange(len(at)), 0
+    size, hashes = np.zeros(len(at), np.int64), np.zeros((2, len(at)), np.uint64)
+    hashes[1] = 1
+    string[at] = owner
     while len(at):
         inside = last[at] != END
-        at, owner, step = longer[at[inside]], owner[inside], step + 1
-        string[at], back[at] = owner, step
+        at, owner, step = at[inside], owner[inside], step + 1
+        hashes[:, owner] = mixed(hashes[:, owner] * np.uint64(257) + last[at])
+        at = longer[at]
+        string[at], back[at], size[owner] = owner, step, step
+    return string, back, size, hashes
+
+
+def repeated_spans(lasts: list[np.ndarray], entries: list[np.ndarray], doc: np.ndarray, end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``string, start, end`` of what documents other than the first repeat.
+
+    ``doc`` and ``end`` say for each string whose it is and where it ends. A
+    string that an earlier document has whole is taken out of its transform first:
+    the other rows keep their order, so what is left is the transform of the other strings.
+    """
+    bases = np.cumsum([0, *map(len, lasts)])
+    string, back, size, hashes = strings_of_rows(lasts, np.concatenate([e + base for e, base in zip(entries, bases)]))
+    order = np.lexsort((doc, *hashes))
+    fresh = np.append(True, (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0))
+    earliest = np.empty(len(doc), np.int64)
+    earliest[order] = doc[order[np.flatnonzero(fresh)]][np.cumsum(fresh) - 1]
+    whole = np.flatnonzero(doc > earliest)
+    stays = (doc == earliest)[string]
+    lasts = [last[stays[base : base + len(last)]] for last, base in zip(lasts, bases)]
+    string, back = string[stays], back[stays]
+
+    merged, interval = merged_transforms(lasts, length)
     string, back = string[merged], back[merged]
     docs = doc[string]
     starts = np.flatnonzero(np.append(True, interval[1:] != interval[:-1])[: len(interval)])
@@ -214,7 +245,8 @@ def repeated_spans(lasts: list[np.ndarray], entries: list[np.ndarray], doc: np.n
     order = np.lexsort((start, string))
     string, start = string[order], start[order]
     first = np.append(True, (string[1:] != string[:-1]) | (start[1:] != start[:-1] + 1))[: len(start)]
-    return string[first], start[first], start[np.append(first[1:], True)[: len(start)]] + length
+    ends = start[np.append(first[1:], True)[: len(start)]] + length
+    return np.append(string[first], whole), np.append(start[first], end[whole] - size[whole]), np.append(ends, end[whole])
 
 
 def merge_shards(shards: DataFrame, length: int) -> DataFrame:
