@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.jaccard import mixed, powers
-from textmill.llm.shared import packed, shared_keys, shortened
+from textmill.llm.shared import packed, shared_keys, shortened, unpacked
 from textmill.session import checkpointed, splittable
 
 GRAM = 12
@@ -155,7 +155,7 @@ def cut_shards(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                     else:
                         repeated.append((doc, copy, start, start + len(string)))
             if repeated:
-                yield packed(number % buckets, SHARDS, b"", b"", *np.array(repeated, np.int64).T.copy())
+                yield packed(number % buckets, SHARDS, np.empty(0, np.uint8), np.empty(0, np.int32), *np.array(repeated, np.int64).T.copy())
             for bucket, found in by_bucket.items():
                 strings, *places = zip(*found)
                 doc, copy, start = np.array(places, np.int64)
@@ -252,9 +252,9 @@ def repeated_spans(lasts: list[np.ndarray], entries: list[np.ndarray], doc: np.n
 def merge_shards(shards: DataFrame, length: int) -> DataFrame:
     """``doc, copy, start, end``: bytes that a document repeats from one with a smaller id."""
     def merge(group: pa.Table) -> pa.Table:
-        columns = {c: [np.frombuffer(v, np.int64) for v in group[c].to_pylist()] for c in ("doc", "copy", "start", "end")}
-        lasts = [np.frombuffer(v, np.uint8) for v in group["last"].to_pylist()]
-        entries = [np.frombuffer(v, np.int32) for v in group["entry"].to_pylist()]
+        columns = {c: [unpacked(v, np.int64) for v in group[c].to_pylist()] for c in ("doc", "copy", "start", "end")}
+        lasts = [unpacked(v, np.uint8) for v in group["last"].to_pylist()]
+        entries = [unpacked(v, np.int32) for v in group["entry"].to_pylist()]
         known = [k for k, last in enumerate(lasts) if not len(last)]
         shard = [k for k, last in enumerate(lasts) if len(last)]
         found = [[columns[c][k] for k in known] for c in SPANS.names]

@@ -11,17 +11,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 ASKED = pa.schema([("bucket", pa.int32()), ("key", pa.binary()), ("doc", pa.binary()), ("settled", pa.bool_())])
 
 
 def packed(bucket: int, schema: pa.Schema, *columns) -> pa.RecordBatch:
-    """One row, whose arrays are stored as bytes."""
-    values = [c.tobytes() if isinstance(c, np.ndarray) else c for c in columns]
+    """One row, whose arrays are stored as compressed bytes."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    values = [compress(c.tobytes()) if isinstance(c, np.ndarray) else c for c in columns]
     return pa.record_batch([pa.array([v], field.type) for v, field in zip((bucket, *values), schema)], schema=schema)
 
 
+def unpacked(value: bytes, kind: type) -> np.ndarray:
+    """An array that ``packed`` stored."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(value), kind)
+
+
 def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Keys as ``shared_keys`` returns them: a bucket and 32 bits more."""
     return (keys.view(np.uint64) % np.uint64(buckets << 32)).view(np.int64)
@@ -58,11 +65,11 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.nd
     def answer(asked: pa.Table) -> pa.Table:
         known, open_ = [(np.empty(0, np.int64),) * 2], [(np.empty(0, np.int64),) * 2]
         for bucket, key, doc, settled in zip(*(asked[c].to_pylist() for c in ASKED.names)):
-            doc = np.frombuffer(doc, np.int64)
+            doc = unpacked(doc, np.int64)
             if settled:
-                known.append((doc, np.frombuffer(key, np.int64)))
+                known.append((doc, unpacked(key, np.int64)))
             else:
-                open_.append((doc, np.frombuffer(key, np.uint32).astype(np.int64) * buckets + bucket))
+                open_.append((doc, unpacked(key, np.uint32).astype(np.int64) * buckets + bucket))
         doc, key = map(np.concatenate, zip(*open_))
         order = np.lexsort((doc, key))
         doc, key = doc[order], key[order]
