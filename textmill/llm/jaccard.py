@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.components import connected_components
+from textmill.llm.shared import shared_keys
 from textmill.session import checkpointed, scratch_path, splittable
 
 BITS, SHINGLES_PER_SIGNATURE = 1024, 1500
@@ -225,6 +226,12 @@ def pairs_apart(tiles: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("tile", "left", "right").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
+def first_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and first shingles of a batch of documents, one entry each."""
+    first = batch["first"]
+    return np.repeat(batch["id"].to_numpy(), first.value_lengths().to_numpy()), first.flatten().to_numpy()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -234,14 +241,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = checkpointed(with_signatures(texts, width, percent, frequent_buckets(texts, width)))
     # One document stands for all with an equal set.
-    distinct = signed.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "bits", "first")).alias("s")).select("digest", "s.*")
+    distinct = signed.where("n > 0 and id is not null").groupBy("digest").agg(F.min(F.struct("id", "n", "bits", "first")).alias("s")).select("digest", "s.*")
     distinct = checkpointed(distinct)
-    entries = distinct.select("id", F.explode("first").alias("key"))
+    # Most first shingles occur in one document and leave here.
+    buckets = max(8, 8 * docs.rdd.getNumPartitions())
+    entries = checkpointed(shared_keys(distinct.select("id", "first"), first_shingles, buckets).withColumnRenamed("doc", "id"))
     # A tile is known by its number of members and two hashes over them; many
     # shingles of a copied passage give the same tile.
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("centre"), F.bit_xor(F.xxhash64("id")).alias("h1"),
-                                        F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("h2")).where("members > 1")
-    kept = shared.groupBy("members", "centre", "h1", "h2").agg(F.min("key").alias("key")).select("key", "centre")
+    tiled = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("centre"), F.bit_xor(F.xxhash64("id")).alias("h1"),
+                                       F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("h2"))
+    kept = tiled.groupBy("members", "centre", "h1", "h2").agg(F.min("key").alias("key")).select("key", "centre")
     tiles = checkpointed(entries.join(splittable(kept), "key").select(F.col("key").alias("tile"), "centre", "id"))
 
     signs = distinct.select("id", "n", "bits")
@@ -259,7 +268,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     classes = distinct.select("digest", F.col("id").alias("first_id")).join(components, "first_id", "left")
     classes = classes.select("digest", F.coalesce("component", "first_id").alias("component"))
     return signed.select("id", "n", "digest").join(splittable(classes), "digest", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
