@@ -29,6 +29,7 @@ from textmill.functions.tokenize import class_tokens
 from textmill.operators import search as S
 from textmill.operators import tagging as G
 from textmill.operators import terms as T
+from textmill.operators.positions import closest_passages, write_position_index
 from textmill.operators.sequence_tagger import saved_tagger, tag_with_model, train_hmm
 from textmill.sources.corpus import read_corpus_folder
 from textmill.sources.exports import parse_keyword_lines, parse_uri_lines, read_export_files, read_stored_frequencies, with_line_numbers
@@ -108,6 +109,12 @@ def search(spark, keywords, uris, out, query_number, rejects_out=None) -> None:
                     rejects_out)
 
 
+def passages(spark, index, out, terms) -> None:
+    """``path<TAB>first word<TAB>words<TAB>first line offset<TAB>last line offset`` of the shortest passage a file has."""
+    found = closest_passages(spark, index, terms)
+    write_lines(found.select("file_path", tab_line(*[F.col(c) for c in found.columns]).alias("line")), out, [F.col("file_path")])
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="textmill", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
@@ -133,6 +140,8 @@ def main(argv: list[str] | None = None) -> None:
     p = job("search", "keywords", "uris", "out")
     p.add_argument("--query", type=int, required=True)
     p.add_argument("--rejects")
+    job("index", "corpus", "out")
+    job("passages", "index", "out").add_argument("terms", nargs="+")
     a = parser.parse_args(argv)
     if "model" in a and not a.model and not (a.lexicon and a.suffixes):
         parser.error("give --model, or both --lexicon and --suffixes")
@@ -150,5 +159,9 @@ def main(argv: list[str] | None = None) -> None:
         document_frequency(spark, a.corpus, a.out)
     elif a.job == "tfidf":
         tfidf(spark, a.frequency_file, a.corpus, a.out, a.missing)
+    elif a.job == "index":
+        write_position_index(read_corpus_folder(spark, a.corpus), a.out)
+    elif a.job == "passages":
+        passages(spark, a.index, a.out, a.terms)
     else:
         search(spark, a.keywords, a.uris, a.out, a.query, a.rejects)

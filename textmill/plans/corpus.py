@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.porter import stem_column
 from textmill.functions.tokenize import class_tokens, is_blank, word_tokens
+from textmill.operators import positions
 from textmill.operators import terms as T
 from textmill.operators.search import ONLY_TERM, QUERY_TERMS
 from textmill.session import checkpointed, read_table, scratch_path, splittable
@@ -241,6 +242,13 @@ def search_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def closest_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest passage with all query terms in every article file that has them, from a stored index."""
+    path = scratch_path(spark, "word-positions")
+    positions.write_position_index(presence_lines(spark, tables_dir), path)
+    return positions.closest_passages(spark, path)
+
+
 def keyword_in_context(spark: SparkSession, tables_dir: str, terms: tuple[str, ...] = QUERY_TERMS, width: int = 5) -> DataFrame:
     """Every occurrence of a form of ``terms``, with up to ``width`` words of its line on either side.
 
