@@ -89,3 +89,13 @@ def test_noun_jobs_with_a_saved_tagger(spark, scratch):
     train_hmm(spark.read.parquet(sentences), model)
     cli.noun_totals(spark, corpus, both, model=model)
     assert read_text(both) == ["Noun\t9", "Total\t12"]
+
+
+def test_closest_passages_from_a_stored_index(spark, scratch):
+    corpus, index, out = (os.path.join(scratch, name) for name in ("corpus", "index", "passages"))
+    write_corpus(corpus)
+    cli.write_position_index(cli.read_corpus_folder(spark, corpus), index)
+    cli.passages(spark, index, out, ["fire", "brigad"])
+    (line,) = read_text(out)
+    path, first, words, *_ = line.split("\t")
+    assert (path.endswith("corpus/a.txt"), first, words) == (True, "1", "2")
