@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -117,6 +118,16 @@ def test_clusters_of_a_vocabulary_in_blocks(spark, monkeypatch):
     assert clusters.cluster_documents(spark.createDataFrame([], "doc_id long, keys array<long>, weights array<double>")).count() == 0
 
 
+def test_scaling_a_long_vector_takes_linear_time(spark):
+    """A made-up document of 300,000 terms, whose length must not be worked out for each of them."""
+    from textmill.operators.clusters import unit_vectors
+
+    vectors = spark.range(1).selectExpr("id doc_id", "sequence(1L, 300000L) keys", "transform(sequence(1, 300000), k -> 2D) weights")
+    start = time.monotonic()
+    assert unit_vectors(vectors).selectExpr("aggregate(weights, 0D, (total, w) -> total + w * w)").first()[0] == pytest.approx(1)
+    assert time.monotonic() - start < 60
+
+
 def test_cooccurring_terms(spark, small_dir):
     documents: dict[str, set[str]] = {}
     for line in corpus_lines(small_dir):
