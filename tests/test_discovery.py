@@ -149,3 +149,15 @@ def test_sampled_cooccurrence_is_near(spark):
     assert found.keys() == {(f"t{a}", f"t{b}") for a, b in combinations(range(1, 10), 2)}
     for (a, b), n in found.items():
         assert n == pytest.approx(60_000 / math.lcm(int(a[1:]), int(b[1:])), rel=0.1)
+
+
+def test_pairs_are_counted_before_they_are_exchanged(spark, monkeypatch):
+    """Made-up documents with the same 60 terms: blocks of few counts each report a pair once."""
+    from textmill.operators import cooccurrence
+
+    monkeypatch.setattr(cooccurrence, "HELD_PAIRS", 200)
+    ids = spark.range(1, 61).selectExpr("id seq", "concat('t', id) term", "30L df")
+    starts = cooccurrence.block_starts(ids, 60, 50_000)
+    documents = spark.range(30).selectExpr("transform(sequence(1, 60), k -> k) terms", "transform(sequence(1, 60), k -> true) drawn")
+    pairs = cooccurrence.count_pairs(cooccurrence.by_block(documents, starts), starts, 20, 60).collect()
+    assert len(starts) > 10 and sorted(tuple(p) for p in pairs) == [(a, b, 30) for a, b in combinations(range(1, 61), 2)]
