@@ -57,3 +57,21 @@ def test_very_long_line_is_tagged_in_pieces(spark, tiny_dir, scratch):
     lines_ = spark.createDataFrame([("d", "p", 0, "fire. " * 125_000), ("d", "p", 9, "")], "doc_id string, file_path string, line_offset long, line string")
     tagged = tag_with_model(lines_, saved_tagger(spark, model_dir))
     assert tuple(tagged.selectExpr("count(*)", "count(distinct pos)", "min(pos)", "max(pos)", "count(distinct token, tag)").first()) == (250_000, 250_000, 0, 249_999, 2)
+
+
+def test_lines_are_tagged_together_as_one_by_one(spark, tiny_dir, scratch):
+    """Viterbi decoding of each line by itself gives the same tags, in a fraction of the steps."""
+    model = load_hmm(spark, train_hmm(spark.read.parquet(f"{tiny_dir}/tagged_sentences.parquet"), os.path.join(scratch, "model")))
+    k, lines_ = len(model.tags), [[], *(brute.class_tokens(r["line"]) for r in brute.corpus_lines(tiny_dir)), []]
+    expected = []
+    for tokens in lines_:
+        score, back = None, []
+        for token in tokens:
+            cand = model.log_trans[k][None] if score is None else score[:, None] + model.log_trans[:k]
+            back.append(cand.argmax(axis=0))
+            score = cand.max(axis=0) + model._emission(token)
+        path = [int(score.argmax())] if tokens else []
+        for step in reversed(back[1:]):
+            path.append(int(step[path[-1]]))
+        expected.append([model.tags[i] for i in reversed(path)])
+    assert model.tag_lines(lines_) == expected

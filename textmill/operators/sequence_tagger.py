@@ -133,43 +133,76 @@ class HmmTagger:
         return v
 
     def tag(self, tokens: list[str]) -> list[str]:
-        if not tokens:
-            return []
-        k = len(self.tags)
-        score = self.log_trans[k] + self._emission(tokens[0])
-        back = np.zeros((len(tokens), k), dtype=np.int16)
-        for i in range(1, len(tokens)):
-            cand = score[:, None] + self.log_trans[:k]
-            back[i] = cand.argmax(axis=0)
-            score = cand.max(axis=0) + self._emission(tokens[i])
-        best = [int(score.argmax())]
-        for i in range(len(tokens) - 1, 0, -1):
-            best.append(int(back[i, best[-1]]))
-        return [self.tags[j] for j in reversed(best)]
+        return self.tag_lines([tokens])[0]
+
+    def tag_lines(self, lines: list[list[str]]) -> list[list[str]]:
+        """The tags of every line. All lines advance together, so each step is one array operation."""
+        order = sorted((i for i, tokens in enumerate(lines) if len(tokens)), key=lambda i: -len(lines[i]))
+        found = [[] for _ in lines]
+        if not order:
+            return found
+        k, sizes = len(self.tags), np.array([len(lines[i]) for i in order])
+        ids: dict[str, int] = {}
+        words = np.array([ids.setdefault(t, len(ids)) for i in order for t in lines[i]])
+        emission = np.array([self._emission(t) for t in ids])
+        starts = np.cumsum(sizes) - sizes
+        # Longest lines first: those that reach a position are always the first ones.
+        reach = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")
+        scores = np.empty((len(words), k))
+        scores[starts] = self.log_trans[k] + emission[words[starts]]
+        for pos in range(1, sizes[0]):
+            at = starts[: reach[pos]] + pos
+            best = (scores[at - 1].T[:, :, None] + self.log_trans[:k, None, :]).max(axis=0)
+            scores[at] = best + emission[words[at]]
+        # The tag before is looked for only along the best path.
+        path = np.empty(len(words), dtype=np.int16)
+        ends = starts + sizes - 1
+        path[ends] = scores[ends].argmax(axis=1)
+        into = np.ascontiguousarray(self.log_trans[:k].T)
+        for pos in range(sizes[0] - 1, 0, -1):
+            at = starts[: reach[pos]] + pos
+            path[at - 1] = (scores[at - 1] + into[path[at]]).argmax(axis=1)
+        tags = np.array(self.tags, object)[path]
+        for i, start, size in zip(order, starts, sizes):
+            found[i] = tags[start : start + size].tolist()
+        return found
 
 
 def tag_with_model(lines: DataFrame, load_model: Callable[[], object]) -> DataFrame:
     """Tag every class token of ``lines``, one line as one sequence.
 
     ``load_model`` is called once per task and must return an object with a
-    ``tag(tokens) -> tags`` method. Returns ``doc_id, file_path, line_offset,
-    pos, token, tag``.
+    ``tag(tokens) -> tags`` method. If it also has ``tag_lines``, that gets many
+    lines at once. Returns ``doc_id, file_path, line_offset, pos, token, tag``.
     """
     with_tokens = lines.select("doc_id", "file_path", "line_offset", class_tokens(F.col("line")).alias("tokens"))
 
     def tag_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, held = load_model(), []
-        for batch in batches:
-            for doc_id, file_path, line_offset, tokens in batch.itertuples(index=False):
-                tags = model.tag(list(tokens)) if tokens is not None else []
+        model = load_model()
+        tag_lines = getattr(model, "tag_lines", None) or (lambda many: [model.tag(tokens) for tokens in many])
+
+        def tagged(rows: list[tuple]) -> Iterator[pd.DataFrame]:
+            held, size = [], 0
+            for (*key, tokens), tags in zip(rows, tag_lines([row[3] for row in rows])):
                 for start in range(0, len(tags), PIECE):
-                    held.append((doc_id, file_path, line_offset, start, tokens[start : start + PIECE], tags[start : start + PIECE]))
-                    if sum(len(piece[4]) for piece in held) >= PIECE:
+                    held.append((*key, start, tokens[start : start + PIECE], tags[start : start + PIECE]))
+                    size += len(held[-1][4])
+                    if size >= PIECE:
                         yield tagged_rows(held)
-                        held.clear()
+                        held, size = [], 0
             if held:
                 yield tagged_rows(held)
-                held.clear()
+
+        for batch in batches:
+            rows, size = [], 0
+            for *key, tokens in batch.itertuples(index=False):
+                rows.append((*key, list(tokens) if tokens is not None else []))
+                size += len(rows[-1][3])
+                if size >= PIECE:
+                    yield from tagged(rows)
+                    rows, size = [], 0
+            if rows:
+                yield from tagged(rows)
 
     return with_tokens.mapInPandas(tag_partition, TAGGED_SCHEMA)
 
