@@ -93,24 +93,18 @@ class HmmTagger:
 
     def _word_scores(self, table: pd.DataFrame, index: dict, tag_totals: np.ndarray) -> dict:
         """log P(word | tag); a tag never seen with the word gets a floor."""
-        out = {}
-        for name, group in table.groupby("token"):
-            v = np.full(len(index), UNSEEN_LOG)
-            for tag, n in zip(group["tag"], group["n"]):
-                v[index[tag]] = math.log(n / tag_totals[index[tag]])
-            out[name] = v
-        return out
+        word, names = pd.factorize(table["token"])
+        tag = table["tag"].map(index).to_numpy(int)
+        scores = np.full((len(names), len(index)), UNSEEN_LOG)
+        scores[word, tag] = np.log(table["n"].to_numpy() / tag_totals[tag])
+        return dict(zip(names, scores))
 
     def _suffix_scores(self, table: pd.DataFrame, index: dict) -> dict:
         """log P(tag | suffix) - log P(tag), smoothed towards the prior so rare tags are not inflated."""
-        prior = np.exp(self.log_prior)
-        out = {}
-        for name, group in table.groupby("suffix"):
-            v = SUFFIX_SMOOTHING * prior
-            for tag, n in zip(group["tag"], group["n"]):
-                v[index[tag]] += n
-            out[name] = np.log(v / v.sum()) - self.log_prior
-        return out
+        suffix, names = pd.factorize(table["suffix"])
+        seen = np.tile(SUFFIX_SMOOTHING * np.exp(self.log_prior), (len(names), 1))
+        seen[suffix, table["tag"].map(index).to_numpy(int)] += table["n"].to_numpy()
+        return dict(zip(names, np.log(seen / seen.sum(axis=1, keepdims=True)) - self.log_prior))
 
     def _emission(self, token: str) -> np.ndarray:
         if token in self.words:
