@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import brute
-from textmill.operators.sequence_tagger import accuracy, load_hmm, saved_tagger, tag_with_model, train_hmm
+from textmill.operators.sequence_tagger import accuracy, count_tags, load_hmm, saved_tagger, tag_with_model, train_hmm
 from textmill.plans.corpus import lines
 from textmill.plans.tagging import noun_counts_by_tagger
 
@@ -75,3 +75,14 @@ def test_lines_are_tagged_together_as_one_by_one(spark, tiny_dir, scratch):
             path.append(int(step[path[-1]]))
         expected.append([model.tags[i] for i in reversed(path)])
     assert model.tag_lines(lines_) == expected
+
+
+def test_tags_are_counted_within_tasks(spark):
+    """A made-up tagger that knows only ``tag``; a task reports each tag once."""
+    class Lengths:
+        def tag(self, tokens):
+            return [str(len(token)) for token in tokens]
+
+    lines_ = spark.createDataFrame([("d", "p", k, "one three, five") for k in range(50)] + [("d", "p", 50, "")], "doc_id string, file_path string, line_offset long, line string")
+    assert {tuple(r) for r in count_tags(lines_.coalesce(1), Lengths).collect()} == {("3", 50), ("5", 50), ("1", 50), ("4", 50)}
+    assert count_tags(lines_.limit(0), Lengths).count() == 0

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -169,36 +170,56 @@ def tag_with_model(lines: DataFrame, load_model: Callable[[], object]) -> DataFr
     ``tag(tokens) -> tags`` method. If it also has ``tag_lines``, that gets many
     lines at once. Returns ``doc_id, file_path, line_offset, pos, token, tag``.
     """
-    with_tokens = lines.select("doc_id", "file_path", "line_offset", class_tokens(F.col("line")).alias("tokens"))
-
     def tag_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = load_model()
-        tag_lines = getattr(model, "tag_lines", None) or (lambda many: [model.tag(tokens) for tokens in many])
-
-        def tagged(rows: list[tuple]) -> Iterator[pd.DataFrame]:
-            held, size = [], 0
-            for (*key, tokens), tags in zip(rows, tag_lines([row[3] for row in rows])):
-                for start in range(0, len(tags), PIECE):
-                    held.append((*key, start, tokens[start : start + PIECE], tags[start : start + PIECE]))
-                    size += len(held[-1][4])
-                    if size >= PIECE:
-                        yield tagged_rows(held)
-                        held, size = [], 0
-            if held:
+        held, size = [], 0
+        for key, tokens, tags, last in tagged_lines(batches, load_model()):
+            for start in range(0, len(tags), PIECE):
+                held.append((*key, start, tokens[start : start + PIECE], tags[start : start + PIECE]))
+                size += len(held[-1][4])
+                if size >= PIECE:
+                    yield tagged_rows(held)
+                    held, size = [], 0
+            if last and held:
                 yield tagged_rows(held)
+                held, size = [], 0
 
-        for batch in batches:
-            rows, size = [], 0
-            for *key, tokens in batch.itertuples(index=False):
-                rows.append((*key, list(tokens) if tokens is not None else []))
-                size += len(rows[-1][3])
-                if size >= PIECE:
-                    yield from tagged(rows)
-                    rows, size = [], 0
-            if rows:
-                yield from tagged(rows)
+    return with_class_tokens(lines).mapInPandas(tag_partition, TAGGED_SCHEMA)
+
+
+def count_tags(lines: DataFrame, load_model: Callable[[], object]) -> DataFrame:
+    """``tag, n`` of all class tokens of ``lines`` under a model as in :func:`tag_with_model`, added up within each task."""
+    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter()
+        for _, _, tags, _ in tagged_lines(batches, load_model()):
+            counts.update(tags)
+        yield pd.DataFrame({"tag": list(counts.keys()), "n": list(counts.values())})
+
+    counted = with_class_tokens(lines).mapInPandas(count_partition, "tag string, n bigint")
+    return counted.groupBy("tag").agg(F.sum("n").alias("n"))
 
-    return with_tokens.mapInPandas(tag_partition, TAGGED_SCHEMA)
+
+def with_class_tokens(lines: DataFrame) -> DataFrame:
+    return lines.select("doc_id", "file_path", "line_offset", class_tokens(F.col("line")).alias("tokens"))
+
+
+def tagged_lines(batches: Iterator[pd.DataFrame], model: object) -> Iterator[tuple]:
+    """Key, tokens and tags of every line, and whether it is the last of those tagged together."""
+    tag_lines = getattr(model, "tag_lines", None) or (lambda many: [model.tag(tokens) for tokens in many])
+
+    def tagged(rows: list[tuple]) -> Iterator[tuple]:
+        for i, ((key, tokens), tags) in enumerate(zip(rows, tag_lines([tokens for _, tokens in rows])), 1):
+            yield key, tokens, tags, i == len(rows)
+
+    for batch in batches:
+        rows, size = [], 0
+        for *key, tokens in batch.itertuples(index=False):
+            rows.append((key, list(tokens) if tokens is not None else []))
+            size += len(rows[-1][1])
+            if size >= PIECE:
+                yield from tagged(rows)
+                rows, size = [], 0
+        if rows:
+            yield from tagged(rows)
 
 
 def tagged_rows(pieces: list[tuple]) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from textmill.functions.tokenize import class_tokens, is_blank, trim_white_space
 from textmill.operators import tagging as G
 from textmill.operators.terms import tokenize_classes
 from textmill.plans.corpus import lines
-from textmill.operators.sequence_tagger import saved_tagger, tag_with_model, train_hmm
+from textmill.operators.sequence_tagger import count_tags, saved_tagger, tag_with_model, train_hmm
 from textmill.session import checkpointed, read_table, scratch_path
 from textmill.sources.corpus import corpus_lines
 
@@ -39,8 +39,7 @@ def noun_totals(spark: SparkSession, tables_dir: str, corpus: DataFrame | None =
     corpus = corpus if corpus is not None else lines(spark, tables_dir)
     if model_dir is None:
         return G.noun_and_token_totals(tagger(spark, tables_dir).tag(G.class_token_counts(corpus)))
-    tagged = tag_with_model(corpus, saved_tagger(spark, model_dir))
-    return G.noun_and_token_totals(tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
+    return G.noun_and_token_totals(count_tags(corpus, saved_tagger(spark, model_dir)))
 
 
 def noun_and_total(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
