@@ -3,8 +3,10 @@ leave the same tables as the batch jobs over the whole input."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
@@ -54,6 +56,37 @@ def test_export_stream_matches_batch_flags(spark, tiny_dir, scratch):
     assert n_records == revisions.postings(spark, tiny_dir).count() + revisions.locations(spark, tiny_dir).count()
 
 
+@pytest.fixture()
+def many_tasks(spark):
+    """Small exchanges keep all their partitions, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def files_per_bucket(table: str) -> set[int]:
+    return {sum(name.endswith(".parquet") for name in names) for at, _, names in os.walk(table) if "bucket=" in at}
+
+
+def article_lines(spark, n_files: int):
+    at = datetime.datetime(2026, 1, 2)
+    return spark.createDataFrame([(f"/c/{i}.txt", f"{i}.txt", 0, "armies marched on", at, at) for i in range(n_files)], CS.LINE_INPUT)
+
+
+def test_stored_document_terms_take_one_file_a_bucket(spark, scratch, many_tasks):
+    CS.CorpusBatchUpdater(CS.CorpusState(spark, scratch))(article_lines(spark, 300), 0)
+    assert files_per_bucket(f"{scratch}/doc_terms") == files_per_bucket(f"{scratch}/day_terms") == {1}
+    assert {r["df"] for r in CS.current_document_frequency(spark, scratch).collect()} == {300}
+
+
+def test_repeated_files_leave_every_table_alone(spark, tiny_dir, scratch):
+    lexicon, suffixes = read_table(spark, tiny_dir, "tag_lexicon"), read_table(spark, tiny_dir, "tag_suffixes")
+    update = CS.CorpusBatchUpdater(CS.CorpusState(spark, scratch), lexicon, suffixes)
+    for batch_id in range(2):
+        update(article_lines(spark, 3), batch_id)
+    assert {name for table in os.listdir(scratch) for name in os.listdir(f"{scratch}/{table}") if "=" in name} == {"batch_id=0"}
+
+
 def test_batch_table_snapshots_keep_the_newest_row_per_key(spark, scratch):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
