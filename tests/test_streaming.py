@@ -73,6 +73,13 @@ def article_lines(spark, n_files: int):
     return spark.createDataFrame([(f"/c/{i}.txt", f"{i}.txt", 0, "armies marched on", at, at) for i in range(n_files)], CS.LINE_INPUT)
 
 
+def test_export_records_take_one_file_a_bucket(spark, scratch, many_tasks):
+    batch = spark.range(500).selectExpr("'k.tsv' AS src_file", "id AS line_no", "concat(id, '\tfire\t1') AS line", "'keywords' AS kind")
+    ES.ExportBatchUpdater(ES.ExportState(spark, scratch))(batch, 0)
+    assert files_per_bucket(f"{scratch}/records") == {1}
+    assert ES.current_flags(spark, scratch).where("has_any").count() == 500
+
+
 def test_stored_document_terms_take_one_file_a_bucket(spark, scratch, many_tasks):
     CS.CorpusBatchUpdater(CS.CorpusState(spark, scratch))(article_lines(spark, 300), 0)
     assert files_per_bucket(f"{scratch}/doc_terms") == files_per_bucket(f"{scratch}/day_terms") == {1}

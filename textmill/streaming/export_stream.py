@@ -69,10 +69,14 @@ class ExportBatchUpdater:
         # A line's id decides its bucket, so a replayed line is looked up only
         # among the buckets of this batch's ids.
         seen = s.records.rows(before=batch_id, buckets=s.records.buckets(records)).select(*key)
-        s.records.write(records.dropDuplicates(key).join(seen, key, "left_anti"), batch_id)
+        new = records.dropDuplicates(key).join(seen, key, "left_anti")
+        # Dealt out by bucket, so that a bucket is one file, not one from every task.
+        s.records.write(new.repartition(s.records.bucket_of(new)), batch_id)
         rejects = kw.rejects.select(F.lit("keywords").alias("kind"), "*").unionByName(
             uri.rejects.select(F.lit("uris").alias("kind"), "*"))
         s.rejects.write(rejects.dropDuplicates(key), batch_id)
+        if not s.records.has(batch_id):
+            return  # without new records, no flag changes
         added = s.records.batch(batch_id)
         touched = added.select("doc_id").distinct()
         mine = s.records.rows(buckets=s.records.buckets(added)).join(touched, "doc_id", "left_semi")
