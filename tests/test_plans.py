@@ -84,3 +84,18 @@ def test_bad_stored_count_fails_whatever_is_read(spark):
         stored = spark.createDataFrame([("f", 1, f"fire\t{count}")], "src_file string, line_no bigint, line string")
         with pytest.raises(Exception, match="not a positive integer"):
             parse_stored_frequencies(stored).select("term").collect()
+
+
+def test_bigram_counts_share_out_pairs_by_the_size_of_the_table(spark, scratch):
+    rows = [("/a/x.txt", "x.txt", 0, "to the river to the"), ("/a/x.txt", "x.txt", 0, "to the river to the"),
+            ("/a/x.txt", "x.txt", 1 << 21, "to the"), ("/b/x.txt", "x.txt", 0, "to the"), ("/b/y.txt", "y.txt", 0, "to the, river")]
+    table = spark.createDataFrame(rows, "file_path string, file_name string, line_offset bigint, line string")
+    table.repartition(5).write.parquet(f"{scratch}/article_lines.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        counts = corpus.bigram_counts(spark, scratch)
+        assert counts.rdd.getNumPartitions() >= spark.read.parquet(f"{scratch}/article_lines.parquet").rdd.getNumPartitions() * 2
+        got = {tuple(r) for r in counts.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {("to", "the", 5, 2), ("the", "river", 2, 2), ("river", "to", 1, 1)}
