@@ -6,8 +6,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from textmill.operators import terms as T
 from textmill.plans import approx, corpus, exports, revisions, tagging
+from textmill.sources.corpus import lines_from_documents
 
 QUERIES = [
     corpus.read_corpus_lines, corpus.term_frequency_table, corpus.corpus_document_frequency,
@@ -99,3 +101,12 @@ def test_bigram_counts_share_out_pairs_by_the_size_of_the_table(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {("to", "the", 5, 2), ("the", "river", 2, 2), ("river", "to", 1, 1)}
+
+
+def test_words_of_whole_texts_are_counted_before_they_are_exchanged(spark, scratch):
+    texts = [(1, "armies marched\n, army marched"), (2, "an army"), (2, "armies of an army"), (3, None), (4, "")]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    scores = corpus.tfidf_shared_documents(spark, scratch)
+    assert "hashpartitioning(doc_id" not in plan_text(scores)
+    assert rows_of_spark(scores) == rows_of_spark(T.tfidf(lines_from_documents(documents), "integer"))
