@@ -82,6 +82,14 @@ def test_search_reads_only_its_terms(spark, index):
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(term,fire)" in plan
 
 
+def test_places_are_exchanged_as_one_number(spark):
+    offset = (5 << positions.BLOCK_BITS) + 77
+    packed = positions.packed_place(F.lit(1 << 40), F.lit(offset))
+    row = spark.range(1).select(packed.alias("packed")).select("packed", positions.place(F.col("packed"), F.lit(3), F.lit(5).cast("bigint")).alias("place"))
+    assert row.dtypes[0] == ("packed", "bigint")
+    assert tuple(row.first().place) == ((1 << 40) + 3, offset)
+
+
 def test_empty_corpus(spark, scratch):
     positions.write_position_index(spark.createDataFrame([], "doc_id string, file_path string, line_offset bigint, line string"), f"{scratch}/index")
     assert positions.closest_passages(spark, f"{scratch}/index").count() == 0
