@@ -86,6 +86,29 @@ def test_stored_document_terms_take_one_file_a_bucket(spark, scratch, many_tasks
     assert {r["df"] for r in CS.current_document_frequency(spark, scratch).collect()} == {300}
 
 
+def test_stored_lines_take_one_file_a_bucket(spark, scratch, many_tasks):
+    at = datetime.datetime(2026, 1, 2)
+    lines = [(f"/c/{i}.txt", f"{i}.txt", k, f"line {k}", at, at) for i in range(9) for k in range(40)]
+    CS.CorpusBatchUpdater(CS.CorpusState(spark, scratch))(spark.createDataFrame(lines, CS.LINE_INPUT), 0)
+    assert files_per_bucket(f"{scratch}/lines") == {1}
+    assert CS.ingested_lines(spark, scratch).count() == 360
+
+
+def test_later_files_of_known_documents(spark, scratch):
+    """Files of one name on the same and on other days, one of them late."""
+    update = CS.CorpusBatchUpdater(CS.CorpusState(spark, scratch))
+    first, second = datetime.datetime(2026, 1, 2), datetime.datetime(2026, 1, 3)
+    deliveries = [[("/a/x.txt", "fire fire", first, first), ("/a/y.txt", "fire", first, first)],
+                  [("/b/x.txt", "fire brigade", first, first), ("/c/x.txt", "fire", second, second), ("/d/x.txt", "fire", None, second)]]
+    for b, files in enumerate(deliveries):
+        rows = [(path, path[3:], 0, line, modified, arrived) for path, line, modified, arrived in files]
+        update(spark.createDataFrame(rows, CS.LINE_INPUT), b)
+    assert {tuple(r)[:4] for r in CS.current_tfidf(spark, scratch).collect()} == {
+        ("x.txt", "fire", 5, 2), ("x.txt", "brigad", 1, 1), ("y.txt", "fire", 1, 2)}
+    assert {tuple(r) for r in CS.daily_term_counts(spark, scratch).collect()} == {
+        (first.date(), "fire", 4, 2), (first.date(), "brigad", 1, 1), (second.date(), "fire", 1, 1)}
+
+
 def test_repeated_files_leave_every_table_alone(spark, tiny_dir, scratch):
     lexicon, suffixes = read_table(spark, tiny_dir, "tag_lexicon"), read_table(spark, tiny_dir, "tag_suffixes")
     update = CS.CorpusBatchUpdater(CS.CorpusState(spark, scratch), lexicon, suffixes)
